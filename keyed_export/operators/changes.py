@@ -9,10 +9,10 @@ keep their rows, repeats included.  Delivery order and lateness do not
 matter, and a change delivered twice counts once: both copies carry the
 same ``(commit_ts, change_id, op)``, so taking the latest collapses them.
 
-Everything is expressed as aggregations over the union of the snapshot and
-the feed, keyed by triple.  Both sides are combined map-side before the
-shuffle, so a hot group or a heavily repeated row costs one partial row
-per task, and no join with a skewed side is needed.
+Both inputs are first aggregated to one row per triple (snapshot row
+counts, latest change), combined map-side before their shuffle, so a hot
+group or a heavily repeated row costs one partial row per task.  The two
+then meet in a one-to-one join on the triple.
 """
 
 from __future__ import annotations
@@ -80,28 +80,20 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-_DECISION = "struct<commit_ts:timestamp,change_id:bigint,op:string>"
-
-
 def triple_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Row counts per triple before and after the feed: ``..., n_before, n_after``.
 
     ``snapshot`` must be validated (three non-null bigint columns).  Every
-    triple of the snapshot or of a usable change appears once.  Snapshot
-    counts and the latest change meet in one aggregation over the union.
+    triple of the snapshot or of a usable change appears once.  The
+    snapshot's counts and the latest change are each one row per triple and
+    both come out of their aggregations hash-partitioned by triple, so the
+    full outer join between them needs no further shuffle and cannot skew.
     """
-    before = value_counts(snapshot.select(*TRIPLE)).select(
-        *TRIPLE, F.col("copies").alias("n_before"), F.lit(None).cast(_DECISION).alias("_decision")
-    )
-    usable = usable_changes(changes).select(
-        *TRIPLE, F.lit(0).cast("bigint").alias("n_before"), F.struct("commit_ts", "change_id", "op").alias("_decision")
-    )
-    merged = before.unionByName(usable).groupBy(*TRIPLE).agg(
-        F.sum("n_before").alias("n_before"), F.max("_decision").alias("_last")
-    )
-    decided = F.col("_last.op")
-    n_after = F.when(F.col("_last").isNull(), F.col("n_before")).when(decided == "I", F.lit(1)).otherwise(F.lit(0))
-    return merged.select(*TRIPLE, F.col("n_before").cast("bigint"), n_after.cast("bigint").alias("n_after"))
+    before = value_counts(snapshot.select(*TRIPLE)).withColumnRenamed("copies", "n_before")
+    merged = before.join(latest_changes(changes), list(TRIPLE), "full_outer")
+    n_before = F.coalesce(F.col("n_before"), F.lit(0))
+    n_after = F.when(F.col("op").isNull(), n_before).when(F.col("op") == "I", F.lit(1)).otherwise(F.lit(0))
+    return merged.select(*TRIPLE, n_before.cast("bigint").alias("n_before"), n_after.cast("bigint").alias("n_after"))
 
 
 def expand_rows(counted: DataFrame, count: str, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's file writer names its output ``part-<n>-<uuid>`` inside
 ``key=value`` folders and adds marker and checksum files; the export needs
-``<folder>/<name>`` and nothing else.  The sink therefore works in three
+``<folder>/<name>`` and nothing else.  The sink therefore works in two
 Spark jobs:
 
 1. **Stage.**  The fragments are range-partitioned on their full sort order
@@ -16,15 +16,13 @@ Spark jobs:
    Partition numbers follow the range order.  Spark's commit protocol makes
    task retries and speculation safe.
 
-2. **Split.**  Each slice file is streamed once, in parallel.  A key that
-   starts and ends inside the slice is written straight to its final name
-   (temporary file, then rename).  The slice's leading continuation and its
-   last key, which may continue in the next slice, are kept as parts.
-
-3. **Join.**  Parts are chained in slice order (a continuation belongs to
-   the nearest earlier last key) and each chain is copied into its file.
-   Only keys that cross a slice boundary take this path: at most one per
-   slice.
+2. **Publish.**  One task per slice streams it and writes every key whose
+   first fragment lies in the slice, to a temporary file that is then
+   renamed to its final name, replacing a same-name file.  When the slice
+   ends inside a key, the task reads on through the leading bytes of the
+   following slices until the key ends; the tasks of those slices skip
+   their leading continuation.  Only keys that cross a slice boundary are
+   read twice, and only by one task each.
 
 Row data never passes through the Spark driver, no step holds a key in
 memory (copies use a fixed buffer), and repeating any task rewrites the
@@ -38,14 +36,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyed_export.files import COPY_BUFFER, join, move_into_place, resolve
 from keyed_export.session import RunFolder
 
 PUBLISHED_SCHEMA = "file_name string, n_bytes bigint, n_slices int"
-PARTS_SCHEMA = "seg int, pos int, kind string, file_name string, part string, n_bytes bigint"
 
 _KEY_START = b"\n"
 _NAME_END = b"\t"
@@ -118,153 +116,133 @@ class _Output:
         return self.written
 
 
-def _splitter(folder: str, scratch: str, sep: str, end: str):
-    sep_b, end_b = sep.encode("utf-8"), end.encode("utf-8")
+class _Slice:
+    """Sequential reader of one staged slice file."""
 
-    def split(seg: int, path: str) -> list[tuple]:
-        records: list[tuple] = []
-        in_fs, in_path = resolve(path)
-        state = "lead"
-        lead: _Output | None = None
-        body: _Output | None = None
-        name = b""
-        pos = 0
-
-        def finish_key(last: bool) -> None:
-            nonlocal body, pos
-            file = name.decode("utf-8")
-            if last:
-                n = body.close()
-                records.append((seg, pos, "head", file, body.temp, n))
-            else:
-                if body.pending != sep_b:
-                    raise ValueError(f"slice {path}: key {file} does not end with the separator")
-                n = body.close(end_b)
-                move_into_place(body.temp, join(folder, file))
-                records.append((seg, pos, "done", file, None, n))
-            body, pos = None, pos + 1
-
-        with in_fs.open_input_stream(in_path) as src:
-            while True:
-                chunk = src.read(COPY_BUFFER)
-                if not chunk:
-                    break
-                at = 0
-                while at < len(chunk):
-                    if state == "name":
-                        tab = chunk.find(_NAME_END, at)
-                        if tab < 0:
-                            name += chunk[at:]
-                            break
-                        name += chunk[at:tab]
-                        body = _Output(scratch, len(sep_b))
-                        state, at = "body", tab + 1
-                        continue
-                    newline = chunk.find(_KEY_START, at)
-                    piece = chunk[at:] if newline < 0 else chunk[at:newline]
-                    if state == "lead":
-                        if piece and lead is None:
-                            lead = _Output(scratch, 0)
-                        if lead is not None:
-                            lead.write(piece)
-                    else:
-                        body.write(piece)
-                    if newline < 0:
-                        break
-                    if state == "lead":
-                        if lead is not None:
-                            records.append((seg, -1, "cont", None, lead.temp, lead.close()))
-                            lead = None
-                    else:
-                        finish_key(last=False)
-                    state, name, at = "name", b"", newline + 1
-        if state == "name":
-            raise ValueError(f"slice {path} ends inside a file name")
-        if state == "lead" and lead is not None:
-            records.append((seg, -1, "cont", None, lead.temp, lead.close()))
-        if state == "body":
-            finish_key(last=True)
-        return records
+    def __init__(self, uri: str) -> None:
+        fs, path = resolve(uri)
+        self.uri = uri
+        self.stream = fs.open_input_stream(path)
+        self.buffer = b""
+        self.at = 0
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            records = [r for seg, path in zip(batch["seg"], batch["path"]) for r in split(int(seg), path)]
-            yield pd.DataFrame(records, columns=["seg", "pos", "kind", "file_name", "part", "n_bytes"])
+    def chunk(self) -> bytes:
+        """The unread bytes of the current buffer, refilled when empty; ``b''`` at the end."""
+        if self.at >= len(self.buffer):
+            self.buffer, self.at = self.stream.read(COPY_BUFFER), 0
+        return self.buffer[self.at :]
 
-    return run
+    def advance(self, n: int) -> None:
+        self.at += n
 
+    def close(self) -> None:
+        self.stream.close()
+
+
+def _copy_until_key(source: _Slice, out: _Output | None) -> bool:
+    """Copy bytes up to the next key start into ``out`` (or skip them); True if one was found."""
+    while True:
+        data = source.chunk()
+        if not data:
+            return False
+        cut = data.find(_KEY_START)
+        if out is not None:
+            out.write(data if cut < 0 else data[:cut])
+        if cut >= 0:
+            source.advance(cut + 1)
+            return True
+        source.advance(len(data))
+
+
+def _read_name(source: _Slice) -> str:
+    name = b""
+    while True:
+        data = source.chunk()
+        if not data:
+            raise ValueError(f"slice {source.uri} ends inside a file name")
+        tab = data.find(_NAME_END)
+        if tab >= 0:
+            source.advance(tab + 1)
+            return (name + data[:tab]).decode("utf-8")
+        name += data
+        source.advance(len(data))
 
-def _joiner(folder: str, scratch: str, sep: str, end: str):
-    sep_len, end_b = len(sep.encode("utf-8")), end.encode("utf-8")
-
-    def assemble(file: str, parts: list[tuple[str, int]]) -> tuple[str, int, int]:
-        out = _Output(scratch, 0)
-        for i, (part, length) in enumerate(parts):
-            remaining = length - sep_len if i == len(parts) - 1 else length
-            in_fs, in_path = resolve(part)
-            with in_fs.open_input_stream(in_path) as src:
-                while remaining > 0:
-                    chunk = src.read(min(COPY_BUFFER, remaining))
-                    if not chunk:
-                        raise OSError(f"part {part} is shorter than recorded")
-                    out.write(chunk)
-                    remaining -= len(chunk)
+
+def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
+    sep_b, end_b = sep.encode("utf-8"), end.encode("utf-8")
+
+    def finish(out: _Output, file: str, uri: str) -> int:
+        if out.pending != sep_b:
+            raise ValueError(f"slice {uri}: file {file} does not end with the separator")
         n = out.close(end_b)
         move_into_place(out.temp, join(folder, file))
-        return file, n, len(parts)
+        return n
+
+    def publish_slice(index: int) -> list[tuple[str, int, int]]:
+        uris = slices.value
+        done = []
+        source = _Slice(uris[index])
+        try:
+            found = _copy_until_key(source, None)
+            while found:
+                file = _read_name(source)
+                out = _Output(scratch, len(sep_b))
+                found = _copy_until_key(source, out)
+                n_slices, following = 1, index + 1
+                while not found and following < len(uris):
+                    nxt = _Slice(uris[following])
+                    try:
+                        ended = _copy_until_key(nxt, out)
+                    finally:
+                        nxt.close()
+                    n_slices, following = n_slices + 1, following + 1
+                    if ended:
+                        break
+                done.append((file, finish(out, file, uris[index]), n_slices))
+        finally:
+            source.close()
+        return done
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            done = [
-                assemble(file, [(p["part"], int(p["n_bytes"])) for p in parts])
-                for file, parts in zip(batch["file_name"], batch["parts"])
-            ]
-            yield pd.DataFrame(done, columns=["file_name", "n_bytes", "n_slices"])
+            rows = [r for index in batch["id"] for r in publish_slice(int(index))]
+            yield pd.DataFrame(rows, columns=["file_name", "n_bytes", "n_slices"])
 
     return run
 
 
-def publish_staged(spark: SparkSession, staging: str, folder: str, run: RunFolder, *, sep: str, end: str) -> DataFrame:
-    """Split the staged slices into files under ``folder`` (jobs 2 and 3).
+def list_slices(staging: str) -> list[str]:
+    """URIs of the staged slice files, in slice order."""
+    fs, root = resolve(staging)
+    found = []
+    for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        rel = info.path[len(root) :].lstrip("/")
+        folder, _, base = rel.rpartition("/")
+        if info.type == pafs.FileType.File and folder.startswith("seg=") and not base.startswith((".", "_")):
+            found.append((int(folder[len("seg=") :]), info.path))
+    prefix = staging[: len(staging) - len(root)] if staging.endswith(root) else ""
+    return [prefix + path for _, path in sorted(found)]
 
-    Returns one row per published file: ``file_name``, ``n_bytes``,
-    ``n_slices``.  Each job's result is written to the run folder and read
-    back, so no copy repeats however often the result is used.
+
+def publish_staged(spark: SparkSession, staging: str, folder: str, run: RunFolder, *, sep: str, end: str) -> DataFrame:
+    """Assemble the staged slices into files under ``folder`` (job 2).
+
+    One task per slice writes every file whose first fragment lies in that
+    slice, reading on into later slices while the file continues there.
+    Returns ``file_name, n_bytes, n_slices`` per file; the result is
+    written to the run folder and read back, so no copy repeats however
+    often the result is used.  Only slice paths (one per partition of the
+    staging job) pass through the driver.
     """
-    listing = spark.read.format("binaryFile").load(staging)
-    if "seg" not in listing.columns:
+    uris = list_slices(staging)
+    if not uris:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    tasks = max(1, spark.sparkContext.defaultParallelism)
-    slices = listing.select("seg", "path").repartition(tasks, "seg")
-    parts_path = run.path("parts")
-    slices.mapInPandas(_splitter(folder, run.path("assemble"), sep, end), PARTS_SCHEMA).write.mode(
-        "errorifexists"
-    ).parquet(parts_path)
-    parts = spark.read.parquet(parts_path)
-
-    pending = parts.filter(F.col("kind") != "done")
-    in_order = Window.orderBy("seg", "pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    owned = pending.select(
-        "seg",
-        "pos",
-        "part",
-        "n_bytes",
-        F.last(F.when(F.col("kind") == "head", F.col("seg")), ignorenulls=True).over(in_order).alias("owner"),
-        F.last(F.col("file_name"), ignorenulls=True).over(in_order).alias("file_name"),
-    )
-    orphan = owned.filter(F.col("owner").isNull()).limit(1).collect()
-    if orphan:
-        raise ValueError(f"slice {orphan[0]['seg']} continues a file that no earlier slice starts")
-    chains = owned.groupBy("owner", "file_name").agg(
-        F.sort_array(F.collect_list(F.struct("seg", "pos", "part", "n_bytes"))).alias("parts")
-    )
-    joined_path = run.path("joined")
-    chains.repartition(tasks).mapInPandas(_joiner(folder, run.path("assemble"), sep, end), PUBLISHED_SCHEMA).write.mode(
-        "errorifexists"
-    ).parquet(joined_path)
-
-    done = parts.filter(F.col("kind") == "done").select("file_name", "n_bytes", F.lit(1).alias("n_slices"))
-    return done.unionByName(spark.read.parquet(joined_path))
+    shared = spark.sparkContext.broadcast(uris)
+    slices = spark.range(len(uris), numPartitions=len(uris))
+    published = slices.mapInPandas(_publisher(folder, run.path("assemble"), shared, sep, end), PUBLISHED_SCHEMA)
+    result_path = run.path("published")
+    published.write.mode("errorifexists").parquet(result_path)
+    return spark.read.parquet(result_path)
 
 
 def write_file_per_key(
