@@ -119,11 +119,29 @@ def catalog_export(
     (distinct codes) and ``n_bytes`` (file size).  It is stored in the shared
     work folder, so reading it never repeats the export.
     """
-    spark = catalog.sparkSession
-    date = resolve_run_date(run_date)
     rows = export_rows(catalog)
+    return export_counts(value_counts(rows), dest, run_date, work_root=work_root, max_repeats=max_repeats)
+
+
+def export_counts(
+    counts: DataFrame,
+    dest: str,
+    run_date: str | None = None,
+    *,
+    work_root: str | None = None,
+    max_repeats: int = DEFAULT_MAX_REPEATS,
+) -> DataFrame:
+    """Export from per-triple counts ``LocNbr, DeptNbr, SkuUpcNbr, copies``.
+
+    The same files and manifest as :func:`catalog_export` for a catalog
+    holding ``copies`` rows of each triple; triples with no copies are
+    skipped.  Used when the counts are already at hand, as when a stream of
+    changes re-exports the groups it touched.
+    """
+    spark = counts.sparkSession
+    date = resolve_run_date(run_date)
     run = RunFolder(spark, "export", work_root)
-    counts = value_counts(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = counts.filter(F.col("copies") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups_path = run.path("groups")
         stats = group_stats(counts)

@@ -1 +1,5 @@
 """Keeping the export current from a stream of catalog changes."""
+
+from keyed_export.streaming.catalog_stream import CatalogStream
+
+__all__ = ["CatalogStream"]
