@@ -12,16 +12,16 @@ Plan, for a catalog of any size and skew:
 * Each distinct (division, department, code) triple is counted: a hash
   aggregate whose map-side step collapses repeated rows before the shuffle.
   The counts are persisted because two jobs read them.
-* Per-group numbers (values, distinct codes, file size) come from the counts
-  and are written to the run folder.  The job that writes them is the first
-  to read every row, so a null fails the run here, before anything is
-  published.
 * One header fragment per group and one fragment per triple (a triple with
   very many copies is cut into pieces of at most ``max_repeats`` copies) go
   to :func:`~keyed_export.sinks.keyed_files.write_file_per_key`, which
   range-splits hot groups across tasks and assembles each file in order.
-* The manifest is checked against what was published: every group has a
-  file of exactly the predicted size.
+  Its staging job is the first to read every row, so a null fails the run
+  there, before anything is published.
+* Per-group numbers (values, distinct codes, file size) come from the counts.
+  They are joined with what was published and written to the run folder as
+  the manifest; the write fails unless every group got a file of exactly
+  the predicted size.
 """
 
 from __future__ import annotations
@@ -44,10 +44,6 @@ DEFAULT_MAX_REPEATS = 4096
 MANIFEST_COLUMNS = ("group_key", DIVISION, DEPARTMENT, "path", "n_values", "n_distinct", "n_bytes")
 
 
-class PublishMismatch(RuntimeError):
-    """The published files differ from what the export planned to write."""
-
-
 def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
     """Fragments of every export file, with a total order.
 
@@ -143,24 +139,9 @@ def export_counts(
     run = RunFolder(spark, "export", work_root)
     counts = counts.filter(F.col("copies") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups_path = run.path("groups")
-        stats = group_stats(counts)
-        (
-            stats.select(
-                composite_key(DIVISION, DEPARTMENT).alias("group_key"),
-                *GROUP,
-                output_path(date, composite_key(DIVISION, DEPARTMENT)).alias("path"),
-                "n_values",
-                "n_distinct",
-                "n_bytes",
-            )
-            .write.mode("errorifexists")
-            .parquet(groups_path)
-        )
-        manifest = spark.read.parquet(groups_path)
-        fragments = export_fragments(counts, manifest, max_repeats)
+        groups = counts.select(*GROUP).distinct()
         published = write_file_per_key(
-            fragments,
+            export_fragments(counts, groups, max_repeats),
             join(dest, date),
             run,
             name=file_name(composite_key(DIVISION, DEPARTMENT)),
@@ -168,22 +149,42 @@ def export_counts(
             text=fragment_text(),
             first=F.col("kind") == 0,
         )
-        check_published(manifest, published)
+        manifest_path = run.path("manifest")
+        checked_manifest(group_stats(counts), published, date).write.mode("errorifexists").parquet(manifest_path)
     except Exception:
         run.remove()
         raise
     finally:
         counts.unpersist()
-    return manifest
-
-
-def check_published(manifest: DataFrame, published: DataFrame) -> None:
-    """Raise :class:`PublishMismatch` unless every group got a file of its planned size."""
-    planned = manifest.select(file_name("group_key").alias("file_name"), F.col("n_bytes").alias("planned"))
-    joined = planned.join(published, "file_name", "full_outer")
-    bad = joined.filter(~F.col("planned").eqNullSafe(F.col("n_bytes"))).limit(1).collect()
-    if bad:
-        row = bad[0]
-        raise PublishMismatch(
-            f"file {row['file_name']}: planned {row['planned']} bytes, published {row['n_bytes']}"
-        )
+    return spark.read.parquet(manifest_path)
+
+
+def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> DataFrame:
+    """The manifest rows, failing the job unless every group got a file of its planned size.
+
+    ``stats`` is :func:`~keyed_export.operators.grouping.group_stats` of the
+    exported counts and ``published`` the sink's result.
+    """
+    key = composite_key(DIVISION, DEPARTMENT)
+    planned = stats.select(
+        key.alias("group_key"),
+        *GROUP,
+        output_path(run_date, key).alias("path"),
+        "n_values",
+        "n_distinct",
+        F.col("n_bytes").alias("_planned"),
+        file_name(key).alias("file_name"),
+    )
+    joined = planned.join(published.select("file_name", F.col("n_bytes").alias("_published")), "file_name", "full_outer")
+    mismatch = F.concat(
+        F.lit("file "),
+        F.col("file_name"),
+        F.lit(": planned "),
+        F.coalesce(F.col("_planned").cast("string"), F.lit("none")),
+        F.lit(" bytes, published "),
+        F.coalesce(F.col("_published").cast("string"), F.lit("none")),
+    )
+    n_bytes = F.when(F.col("_planned").eqNullSafe(F.col("_published")), F.col("_planned")).otherwise(
+        F.raise_error(mismatch).cast("bigint")
+    )
+    return joined.select("group_key", *GROUP, "path", "n_values", "n_distinct", n_bytes.alias("n_bytes"))
