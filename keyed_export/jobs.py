@@ -242,12 +242,16 @@ def change_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def apply_catalog_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the feed into the catalog, write the new catalog version and read it back.
 
-    Unusable changes are written beside it as ``quarantine``.
+    Unusable changes are written beside it as ``quarantine``.  Catalog rows
+    with a missing number are kept as they are: no usable change can name
+    them.
     """
     run = RunFolder(spark, "catalog-version")
     feed = _table(spark, tables, CHANGES)
+    catalog = validation.project_columns(_table(spark, tables, CATALOG))
+    validation.check_column_types(catalog)
     changes.quarantine(feed).write.parquet(run.path("quarantine"))
-    changes.apply_changes(_catalog_rows(spark, tables), feed).write.parquet(run.path("catalog"))
+    changes.apply_changes(catalog, feed).write.parquet(run.path("catalog"))
     return spark.read.parquet(run.path("catalog"))
 
 

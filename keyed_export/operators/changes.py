@@ -83,8 +83,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def triple_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Row counts per triple before and after the feed: ``..., n_before, n_after``.
 
-    ``snapshot`` must be validated (three non-null bigint columns).  Every
-    triple of the snapshot or of a usable change appears once.  The
+    ``snapshot`` has the three integer columns.  Every triple of the
+    snapshot or of a usable change appears once; snapshot triples with a
+    null keep their count, since no usable change can name them.  The
     snapshot's counts and the latest change are each one row per triple and
     both come out of their aggregations hash-partitioned by triple, so the
     full outer join between them needs no further shuffle and cannot skew.

@@ -61,9 +61,14 @@ def check_column_types(df: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -
             )
 
 
-def non_null_long(column: str) -> Column:
-    """The column widened to bigint, failing the running job on a null."""
-    return F.coalesce(F.col(column).cast("bigint"), F.raise_error(F.lit(null_error_message(column))))
+def null_guard(columns: Sequence[str]) -> Column:
+    """A condition that is true when all ``columns`` are present and fails the job naming the first null."""
+    guard = F.lit(True)
+    for column in reversed(list(columns)):
+        guard = F.when(F.col(column).isNull(), F.raise_error(F.lit(null_error_message(column))).cast("boolean")).otherwise(
+            guard
+        )
+    return guard
 
 
 def require_long_columns(df: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -71,12 +76,13 @@ def require_long_columns(df: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS)
 
     Types are checked now.  Nulls fail the job that consumes the result, with
     an error naming the column, whether or not a later step uses the row.
-    Keep the guarded columns in the plan: a column that no later step reads
-    is pruned together with its guard.
+    The guard is a filter, so it runs even when a later step reads none of
+    the columns (a count, for one) and Catalyst prunes them from the output.
     """
     check_column_types(df, columns)
     guarded = set(columns)
-    return df.select(*[non_null_long(c).alias(c) if c in guarded else F.col(c) for c in df.columns])
+    checked = df.filter(null_guard(columns))
+    return checked.select(*[F.col(c).cast("bigint").alias(c) if c in guarded else F.col(c) for c in df.columns])
 
 
 def export_rows(df: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
