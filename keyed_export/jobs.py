@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from keyed_export.files import join
 from keyed_export.functions.columns import (
     composite_key,
-    file_name,
     format_value,
     join_values,
     output_path,
@@ -27,10 +26,9 @@ from keyed_export.functions.columns import (
     split_key,
 )
 from keyed_export.operators import changes, destination, grouping, launches, profiling, validation
-from keyed_export.plans.export import catalog_export
+from keyed_export.plans.export import catalog_export, write_group_files
 from keyed_export.plans.readback import parse_export_folder
 from keyed_export.session import RunFolder, ship_package
-from keyed_export.sinks.keyed_files import write_lines_per_key
 from keyed_export.sinks.text import write_text_lines
 from keyed_export.sources.tables import scan_named_table
 
@@ -146,11 +144,15 @@ def catalog_lines_as_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def catalog_lines_per_file(spark: SparkSession, tables: str) -> DataFrame:
-    """Write each group line to its own ``<group_key>.csv`` and read the files back."""
+    """Write each group's line to its own ``<group_key>.csv`` and read the files back.
+
+    The files are written from per-code fragments, so no group's line is
+    built in memory, however large the group.
+    """
     ship_package(spark)
     run = RunFolder(spark, "files")
     folder = run.path("out")
-    write_lines_per_key(catalog_lines(spark, tables), folder, run, name=file_name("group_key"), line=F.col("line"))
+    write_group_files(grouping.value_counts(_catalog_rows(spark, tables)), folder, run)
     files = read_back_files(spark, folder)
     return files.select("file_name", F.regexp_replace("content", "\n$", "").alias("line"))
 

@@ -139,16 +139,7 @@ def export_counts(
     run = RunFolder(spark, "export", work_root)
     counts = counts.filter(F.col("copies") > 0).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        groups = counts.select(*GROUP).distinct()
-        published = write_file_per_key(
-            export_fragments(counts, groups, max_repeats),
-            join(dest, date),
-            run,
-            name=file_name(composite_key(DIVISION, DEPARTMENT)),
-            order=[DIVISION, DEPARTMENT, "kind", VALUE, "piece"],
-            text=fragment_text(),
-            first=F.col("kind") == 0,
-        )
+        published = write_group_files(counts, join(dest, date), run, max_repeats)
         manifest_path = run.path("manifest")
         checked_manifest(group_stats(counts), published, date).write.mode("errorifexists").parquet(manifest_path)
     except Exception:
@@ -159,6 +150,27 @@ def export_counts(
     return spark.read.parquet(manifest_path)
 
 
+def write_group_files(
+    counts: DataFrame, folder: str, run: RunFolder, max_repeats: int = DEFAULT_MAX_REPEATS
+) -> DataFrame:
+    """Write ``<folder>/<LocNbr>_<DeptNbr>.csv`` for every group of the triple counts.
+
+    Each file is the group's export line and a newline.  No line is built in
+    memory: fragments go through the range-split file-per-key sink.  Returns
+    the sink's ``file_name, n_bytes, n_slices`` rows.
+    """
+    groups = counts.select(*GROUP).distinct()
+    return write_file_per_key(
+        export_fragments(counts, groups, max_repeats),
+        folder,
+        run,
+        name=file_name(composite_key(DIVISION, DEPARTMENT)),
+        order=[DIVISION, DEPARTMENT, "kind", VALUE, "piece"],
+        text=fragment_text(),
+        first=F.col("kind") == 0,
+    )
+
+
 def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> DataFrame:
     """The manifest rows, failing the job unless every group got a file of its planned size.
 
