@@ -12,12 +12,13 @@ The change feed is read with Structured Streaming.  Two queries run on it:
   Parquet folder by Spark's exactly-once file sink.
 
 For every micro-batch of decisions, :class:`CatalogStream` merges the
-touched triples into the catalog's per-triple counts, writes the merged
-counts as a new version in the state folder (cutting the lineage), and
-re-exports only the groups the batch touched.  Versions are keyed by batch
-id, so a batch replayed after a failure rebuilds the same version from the
-same predecessor and rewrites the same files.  The snapshot itself is
-exported once, before the first version exists.
+touched triples into the catalog's per-triple counts, which live in the
+state folder partitioned by a hash bucket of the group, rewrites only the
+touched buckets (a dynamic partition overwrite of merged buckets staged
+under the batch id, which cuts the lineage), and re-exports only the
+touched groups.  A decision sets a triple's count outright, so a batch
+replayed after a failure gives the same counts and rewrites the same files.
+The snapshot itself is exported once, before the counts exist.
 
 Groups emptied by deletes have no line to write; their file from an earlier
 batch is left in place, as a rerun leaves files of vanished groups.
@@ -37,39 +38,47 @@ from keyed_export.operators.grouping import GROUP, value_counts
 from keyed_export.operators.validation import export_rows
 from keyed_export.plans.export import export_counts
 
-_VERSION = "v-{:012d}"
-_SNAPSHOT = "snapshot"
+#: Hash buckets of the group key that the catalog state is partitioned by.
+DEFAULT_BUCKETS = 64
+
+
+def group_bucket(buckets: int) -> F.Column:
+    """The state bucket of a row's group: a hash of division and department."""
+    return F.pmod(F.xxhash64(*GROUP), F.lit(buckets)).cast("int")
 
 
 class CatalogStream:
-    """The state folder of one streaming export: catalog versions and checkpoints.
+    """The state folder of one streaming export: catalog counts, quarantine and checkpoints.
 
-    ``state`` must be a folder every executor can reach; it holds
-    ``catalog/<version>`` (per-triple counts), ``quarantine`` and the two
-    streaming checkpoints.
+    ``state`` must be a folder every executor can reach.  It holds
+    ``catalog`` (per-triple counts partitioned by ``bucket``, a hash of the
+    group), ``merged/<batch>`` (each batch's rewritten buckets),
+    ``quarantine`` and the two streaming checkpoints.
     """
 
-    def __init__(self, spark: SparkSession, snapshot: DataFrame, dest: str, run_date: str | None, state: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        snapshot: DataFrame,
+        dest: str,
+        run_date: str | None,
+        state: str,
+        buckets: int = DEFAULT_BUCKETS,
+    ) -> None:
         self.spark = spark
         self.snapshot = snapshot
         self.dest = dest
         self.run_date = resolve_run_date(run_date)
         self.state = state
+        self.buckets = buckets
 
-    def _catalog(self, name: str) -> str:
-        return join(self.state, f"catalog/{name}")
-
-    def _complete_versions(self) -> list[str]:
-        fs, root = resolve(join(self.state, "catalog"))
-        if fs.get_file_info(root).type == pafs.FileType.NotFound:
-            return []
-        names = []
-        for info in fs.get_file_info(pafs.FileSelector(root)):
-            if info.type == pafs.FileType.Directory:
-                marker = fs.get_file_info(f"{info.path}/_SUCCESS")
-                if marker.type == pafs.FileType.File:
-                    names.append(info.path.rstrip("/").rsplit("/", 1)[-1])
-        return sorted(names)
+    @property
+    def _catalog_path(self) -> str:
+        return join(self.state, "catalog")
+
+    def _has_catalog(self) -> bool:
+        fs, root = resolve(self._catalog_path)
+        return fs.get_file_info(f"{root}/_SUCCESS").type == pafs.FileType.File
 
     def ensure_snapshot(self) -> None:
         """Export the snapshot and record its counts, unless already done.
@@ -77,43 +86,58 @@ class CatalogStream:
         The export runs first and the counts are written after it, so a
         stop in between repeats the (idempotent) export on restart.
         """
-        if _SNAPSHOT in self._complete_versions():
+        if self._has_catalog():
             return
         counts = value_counts(export_rows(self.snapshot))
         export_counts(counts, self.dest, self.run_date)
-        counts.write.mode("overwrite").parquet(self._catalog(_SNAPSHOT))
-
-    def _base_before(self, batch_id: int) -> DataFrame:
-        earlier = [v for v in self._complete_versions() if v.startswith("v-") and v < _VERSION.format(batch_id)]
-        return self.spark.read.parquet(self._catalog(earlier[-1] if earlier else _SNAPSHOT))
+        counts.withColumn("bucket", group_bucket(self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+            self._catalog_path
+        )
 
     def apply_batch(self, decisions: DataFrame, batch_id: int) -> None:
-        """Merge one batch of latest decisions and re-export the groups it touched."""
-        decisions = decisions.select(*TRIPLE, F.col("latest.op").alias("op")).persist()
+        """Merge one batch of latest decisions and re-export the groups it touched.
+
+        Only the buckets holding touched groups are read and rewritten.  The
+        merged buckets are first written under ``merged/<batch>``, then put
+        in place by a dynamic partition overwrite, which replaces exactly
+        those buckets.  Triples deleted to zero stay in the state with count
+        0, so a touched bucket always has rows to replace it.  Decisions set
+        a triple's count outright, so a batch replayed over partly replaced
+        buckets gives the same result.
+        """
+        decisions = decisions.select(*TRIPLE, F.col("latest.op").alias("op")).withColumn(
+            "bucket", group_bucket(self.buckets)
+        )
+        decisions = decisions.persist()
         try:
             if decisions.isEmpty():
                 return
-            base = self._base_before(batch_id)
-            merged = base.join(decisions, list(TRIPLE), "full_outer")
+            touched_buckets = decisions.select("bucket").distinct()
+            base = self.spark.read.parquet(self._catalog_path).join(touched_buckets, "bucket", "left_semi")
+            merged = base.join(decisions, ["bucket", *TRIPLE], "full_outer")
             copies = (
                 F.when(F.col("op").isNull(), F.col("copies")).when(F.col("op") == "I", F.lit(1)).otherwise(F.lit(0))
             )
-            version = self._catalog(_VERSION.format(batch_id))
-            merged.select(*TRIPLE, copies.cast("bigint").alias("copies")).filter(F.col("copies") > 0).write.mode(
-                "overwrite"
-            ).parquet(version)
+            staged = join(self.state, f"merged/{batch_id:012d}")
+            merged.select(*TRIPLE, copies.cast("bigint").alias("copies"), "bucket").write.mode("overwrite").parquet(staged)
+            rewritten = self.spark.read.parquet(staged)
+            (
+                rewritten.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(self._catalog_path)
+            )
             touched = decisions.select(*GROUP).distinct()
-            current = self.spark.read.parquet(version).join(touched, list(GROUP), "left_semi")
+            current = rewritten.filter(F.col("copies") > 0).join(touched, list(GROUP), "left_semi").drop("bucket")
             export_counts(current, self.dest, self.run_date)
         finally:
             decisions.unpersist()
 
     def current_catalog(self) -> DataFrame:
-        """The latest per-triple counts: ``LocNbr, DeptNbr, SkuUpcNbr, copies``."""
-        versions = self._complete_versions()
-        if not versions:
+        """The current per-triple counts: ``LocNbr, DeptNbr, SkuUpcNbr, copies``."""
+        if not self._has_catalog():
             raise RuntimeError("the stream has not exported its snapshot yet")
-        return self.spark.read.parquet(self._catalog(versions[-1]))
+        return self.spark.read.parquet(self._catalog_path).filter(F.col("copies") > 0).drop("bucket")
 
     def start(self, changes: DataFrame, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
         """Export the snapshot if needed and start the decision and quarantine queries.

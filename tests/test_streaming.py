@@ -45,3 +45,15 @@ def test_restarted_stream_matches_batch_export(spark, scratch):
     assert expected == {"1_1.csv": b"1,1,6,9\n", "2_2.csv": b"2,2,7\n", "4_4.csv": b"4,4,1\n"}
     assert {k: v for k, v in got.items() if k != "3_3.csv"} == expected
     assert sorted(tuple(r) for r in stream.quarantined().collect()) == [(6, "U", "bad op")]
+
+
+def test_a_bucket_emptied_by_deletes_is_replaced(spark, scratch):
+    landing, dest, state = (os.path.join(scratch, n) for n in ("landing", "dest", "state"))
+    snapshot = spark.createDataFrame([(7, 7, 1), (7, 7, 2)], "LocNbr long, DeptNbr long, SkuUpcNbr long")
+    stream = CatalogStream(spark, snapshot, dest, "20250102", state, buckets=1)
+    deletes = [(1, "D", 7, 7, 1, T0, T0), (2, "D", 7, 7, 2, T0, T0)]
+    spark.createDataFrame(deletes, SCHEMA).write.parquet(landing)
+    for query in stream.start(spark.readStream.schema(SCHEMA).parquet(landing)):
+        query.awaitTermination()
+    assert stream.current_catalog().count() == 0
+    assert files(os.path.join(dest, "20250102")) == {"7_7.csv": b"7,7,1,2\n"}
