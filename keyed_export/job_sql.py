@@ -232,3 +232,31 @@ SELECT LocNbr, DeptNbr, SkuUpcNbr, n_before, n_after,
 FROM delta WHERE n_before <> n_after
 """
 )
+
+EXPORT_PLAN_SQL = EXPORT_MANIFEST_SQL
+
+DAILY_EXPORT_DIFF_SQL = (
+    _LINES
+    + """
+, previous AS (
+  SELECT max(split_part(path, '/', 1)) AS folder FROM dest_listing
+  WHERE regexp_matches(split_part(path, '/', 1), '^[0-9]{8}$') AND len(string_split(path, '/')) >= 2
+    AND split_part(path, '/', 1) < '20250102'
+), earlier AS (
+  SELECT TRY_CAST(regexp_extract(string_split(d.path, '/')[2], '^(-?[0-9]+)_(-?[0-9]+)\\.csv$', 1) AS BIGINT) AS LocNbr,
+         TRY_CAST(regexp_extract(string_split(d.path, '/')[2], '^(-?[0-9]+)_(-?[0-9]+)\\.csv$', 2) AS BIGINT) AS DeptNbr,
+         string_split(d.path, '/')[2] AS base, d.size_bytes
+  FROM dest_listing d, previous p
+  WHERE split_part(d.path, '/', 1) = p.folder AND len(string_split(d.path, '/')) = 2
+    AND regexp_matches(string_split(d.path, '/')[2], '^-?[0-9]+_-?[0-9]+\\.csv$')
+), named AS (
+  SELECT LocNbr, DeptNbr, size_bytes FROM earlier WHERE base = LocNbr || '_' || DeptNbr || '.csv'
+), today AS (SELECT LocNbr, DeptNbr, CAST(octet_length(encode(line)) + 1 AS BIGINT) AS planned_bytes FROM lines)
+SELECT coalesce(e.LocNbr, t.LocNbr) AS LocNbr, coalesce(e.DeptNbr, t.DeptNbr) AS DeptNbr,
+       (SELECT folder FROM previous) AS previous_folder, e.size_bytes AS previous_bytes, t.planned_bytes,
+       CASE WHEN e.LocNbr IS NULL THEN 'new' WHEN t.planned_bytes IS NULL THEN 'gone'
+            WHEN e.size_bytes IS NULL THEN 'unknown_size'
+            WHEN e.size_bytes = t.planned_bytes THEN 'same_size' ELSE 'resized' END AS status
+FROM named e FULL OUTER JOIN today t ON e.LocNbr = t.LocNbr AND e.DeptNbr = t.DeptNbr
+"""
+)

@@ -176,6 +176,31 @@ def export_snapshot_manifest(spark: SparkSession, tables: str) -> DataFrame:
 # --- Reports ------------------------------------------------------------------
 
 
+def export_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The files the snapshot's export would write, with their sizes, without writing them.
+
+    The same rows as the export's manifest, computed from the triple counts
+    alone: a dry run for sizing a run and its largest task.
+    """
+    stats = grouping.group_stats(grouping.value_counts(_catalog_rows(spark, tables)))
+    key = composite_key()
+    return stats.select(
+        key.alias("group_key"),
+        grouping.DIVISION,
+        grouping.DEPARTMENT,
+        output_path(SNAPSHOT_RUN_DATE, key).alias("path"),
+        "n_values",
+        "n_distinct",
+        "n_bytes",
+    )
+
+
+def daily_export_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Today's planned files against the latest earlier dated folder of the destination."""
+    planned = grouping.group_stats(grouping.value_counts(_catalog_rows(spark, tables)))
+    return destination.day_over_day(_table(spark, tables, LISTING), planned, SNAPSHOT_RUN_DATE)
+
+
 def catalog_preflight(spark: SparkSession, tables: str) -> DataFrame:
     """Type, acceptance and null count of each export column in both source tables."""
     reports = [validation.preflight_report(_table(spark, tables, name), name) for name in (CATALOG, CHANGES)]

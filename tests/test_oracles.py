@@ -37,6 +37,8 @@ CASES = {
     "apply_catalog_changes": (jobs.apply_catalog_changes, job_sql.CATALOG_AFTER_CHANGES_SQL),
     "changed_export_groups": (jobs.changed_export_groups, job_sql.CHANGED_GROUPS_SQL),
     "group_code_delta": (jobs.group_code_delta, job_sql.CODE_DELTA_SQL),
+    "export_plan": (jobs.export_plan, job_sql.EXPORT_PLAN_SQL),
+    "daily_export_diff": (jobs.daily_export_diff, job_sql.DAILY_EXPORT_DIFF_SQL),
 }
 
 
