@@ -29,7 +29,6 @@ from keyed_export.operators import changes, destination, grouping, launches, pro
 from keyed_export.plans.export import catalog_export, write_group_files
 from keyed_export.plans.readback import parse_export_folder
 from keyed_export.session import RunFolder, ship_package
-from keyed_export.sinks.text import write_text_lines
 from keyed_export.sources.tables import scan_named_table
 
 #: Run date of the daily export that the table folder describes.
@@ -136,10 +135,16 @@ def catalog_output_paths(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def catalog_lines_as_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Write every group line to a new text folder and read the lines back."""
+    """Write every group line as plain text to a new folder and read the lines back.
+
+    The lines are written from per-code fragments, one file per group, so
+    no line is built in memory while writing; the text files have no header,
+    quoting or compression, and each line ends with a newline.
+    """
     ship_package(spark)
-    folder = RunFolder(spark, "lines").path("out")
-    write_text_lines(catalog_lines(spark, tables), folder)
+    run = RunFolder(spark, "lines")
+    folder = run.path("out")
+    write_group_files(grouping.value_counts(_catalog_rows(spark, tables)), folder, run)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 

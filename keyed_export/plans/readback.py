@@ -1,15 +1,19 @@
 """Reading an exported dated folder back into catalog rows.
 
 Each file ``<a>_<b>.csv`` holds one line ``a,b,v1,...,vn``.  The folder is
-read as text split at commas, so one file's values are records that Spark
+read as text split at commas, so a file's values are records that Spark
 splits across tasks like any large text file; no task holds a whole line.
-The first two records of a file are its header: they are found in the
-file's first split by their position, and checked against the name.
+The first two records of a file are its header.  They are found in the
+file's first split by position: records of one split are read in order and
+numbered consecutively, so a window over each (file, split) finds the
+first position and the header fields, and checks them against the name.
+Each window partition is one file split, so a large file is spread over
+many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyed_export.operators.destination import EXPORT_FILE_PATTERN
@@ -17,6 +21,14 @@ from keyed_export.operators.destination import EXPORT_FILE_PATTERN
 _INTEGER = r"^-?[0-9]+$"
 
 
+def _same_integer(field: Column, name_part: Column) -> Column:
+    return F.coalesce(field.rlike(_INTEGER) & (field.try_cast("bigint") == name_part.try_cast("bigint")), F.lit(False))
+
+
+def _fail(file: Column, why: str) -> Column:
+    return F.raise_error(F.concat(F.lit("file "), file, F.lit(" " + why)))
+
+
 def parse_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exported value: ``file_name, LocNbr, DeptNbr, SkuUpcNbr``.
 
@@ -25,46 +37,43 @@ def parse_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     integer, fails the job naming the file.  Repeated values give repeated
     rows.
     """
-    raw = spark.read.option("lineSep", ",").text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace("value", "\n$", "").alias("_field"),
+    records = (
+        spark.read.option("lineSep", ",")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.regexp_replace("value", "\n$", "").alias("_field"),
+        )
+        .filter(F.col("file_name").rlike(EXPORT_FILE_PATTERN))
     )
-    named = raw.filter(F.col("file_name").rlike(EXPORT_FILE_PATTERN)).withColumns(
-        {
-            "_a": F.regexp_extract("file_name", EXPORT_FILE_PATTERN, 1),
-            "_b": F.regexp_extract("file_name", EXPORT_FILE_PATTERN, 2),
-        }
+    split = Window.partitionBy("file_name", "_block")
+    started = records.withColumn("_start", F.min("_pos").over(split))
+    leading = F.col("_block") == 0
+    headed = started.select(
+        "file_name",
+        "_field",
+        leading.alias("_leading"),
+        (F.col("_pos") - F.col("_start")).alias("_idx"),
+        F.max(F.when(F.col("_pos") == F.col("_start"), F.col("_field"))).over(split).alias("_h0"),
+        F.max(F.when(F.col("_pos") == F.col("_start") + 1, F.col("_field"))).over(split).alias("_h1"),
+        F.regexp_extract("file_name", EXPORT_FILE_PATTERN, 1).alias("_a"),
+        F.regexp_extract("file_name", EXPORT_FILE_PATTERN, 2).alias("_b"),
     )
-    leading = named.filter(F.col("_block") == 0)
-    starts = leading.groupBy("file_name").agg(F.min("_pos").alias("_start"))
-    indexed = leading.join(starts, "file_name").withColumn("_idx", F.col("_pos") - F.col("_start"))
-
-    header = indexed.filter(F.col("_idx") < 2).groupBy("file_name", "_a", "_b").agg(
-        F.max(F.when(F.col("_idx") == 0, F.col("_field"))).alias("_h0"),
-        F.max(F.when(F.col("_idx") == 1, F.col("_field"))).alias("_h1"),
+    header_ok = _same_integer(F.col("_h0"), F.col("_a")) & _same_integer(F.col("_h1"), F.col("_b"))
+    is_value = (
+        F.when(F.col("_leading") & ~header_ok, _fail(F.col("file_name"), "starts with other numbers than its name"))
+        .when(F.col("_leading"), F.col("_idx") >= 2)
+        .otherwise(F.lit(True))
     )
-    same = lambda h, n: F.coalesce(h.rlike(_INTEGER) & (h.try_cast("bigint") == n.try_cast("bigint")), F.lit(False))
-    bad_header = header.filter(~(same(F.col("_h0"), F.col("_a")) & same(F.col("_h1"), F.col("_b"))))
-
-    values = indexed.filter(F.col("_idx") >= 2).drop("_idx", "_start").unionByName(named.filter(F.col("_block") != 0))
     code = F.col("_field").try_cast("bigint")
     checked = F.when(F.col("_field").rlike(_INTEGER) & code.isNotNull(), code).otherwise(
-        F.raise_error(F.concat(F.lit("file "), F.col("file_name"), F.lit(" holds a field that is not an integer")))
+        _fail(F.col("file_name"), "holds a field that is not an integer")
     )
-    rows = values.select(
+    return headed.filter(is_value).select(
         "file_name",
         F.col("_a").try_cast("bigint").alias("LocNbr"),
         F.col("_b").try_cast("bigint").alias("DeptNbr"),
         checked.alias("SkuUpcNbr"),
     )
-    failures = bad_header.select(
-        "file_name",
-        F.raise_error(F.concat(F.lit("file "), F.col("file_name"), F.lit(" starts with other numbers than its name")))
-        .cast("bigint")
-        .alias("LocNbr"),
-        F.lit(None).cast("bigint").alias("DeptNbr"),
-        F.lit(None).cast("bigint").alias("SkuUpcNbr"),
-    )
-    return rows.unionByName(failures)
