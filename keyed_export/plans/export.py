@@ -138,28 +138,36 @@ def export_counts(
     date = resolve_run_date(run_date)
     run = RunFolder(spark, "export", work_root)
     counts = counts.filter(F.col("copies") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = group_stats(counts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        published = write_group_files(counts, join(dest, date), run, max_repeats)
+        published = write_group_files(counts, join(dest, date), run, max_repeats, groups=stats)
         manifest_path = run.path("manifest")
-        checked_manifest(group_stats(counts), published, date).write.mode("errorifexists").parquet(manifest_path)
+        checked_manifest(stats, published, date).write.mode("errorifexists").parquet(manifest_path)
     except Exception:
         run.remove()
         raise
     finally:
+        stats.unpersist()
         counts.unpersist()
     return spark.read.parquet(manifest_path)
 
 
 def write_group_files(
-    counts: DataFrame, folder: str, run: RunFolder, max_repeats: int = DEFAULT_MAX_REPEATS
+    counts: DataFrame,
+    folder: str,
+    run: RunFolder,
+    max_repeats: int = DEFAULT_MAX_REPEATS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``<folder>/<LocNbr>_<DeptNbr>.csv`` for every group of the triple counts.
 
     Each file is the group's export line and a newline.  No line is built in
-    memory: fragments go through the range-split file-per-key sink.  Returns
-    the sink's ``file_name, n_bytes, n_slices`` rows.
+    memory: fragments go through the range-split file-per-key sink.
+    ``groups`` (one row per group with ``LocNbr, DeptNbr``) may be passed
+    when already at hand.  Returns the sink's ``file_name, n_bytes,
+    n_slices`` rows.
     """
-    groups = counts.select(*GROUP).distinct()
+    groups = groups if groups is not None else counts.select(*GROUP).distinct()
     return write_file_per_key(
         export_fragments(counts, groups, max_repeats),
         folder,
