@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from keyed_export.operators import changes
 
+# A made-up catalog and change feed for the test, with repeated, late and malformed changes.
 SNAPSHOT = [(1, 1, 5), (1, 1, 5), (1, 1, 6), (2, 2, 7), (3, 3, 8)]
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
 FEED = [

@@ -26,6 +26,7 @@ def test_round_trip_keeps_the_row_multiset(spark, scratch, sf001):
 
 
 def test_other_names_are_ignored_and_repeats_kept(spark, scratch):
+    # Made-up files for the test: a valid export file, a copy and an unrelated file.
     write(scratch, "1_2.csv", b"1,2,5,5,-7\n")
     write(scratch, "1_2 (1).csv", b"1,2,99\n")
     write(scratch, "notes.txt", b"x\n")
@@ -34,12 +35,14 @@ def test_other_names_are_ignored_and_repeats_kept(spark, scratch):
 
 
 def test_header_that_differs_from_the_name_fails(spark, scratch):
+    # Deliberately corrupted file, made up for the test.
     write(scratch, "1_2.csv", b"1,3,5\n")
     with pytest.raises(PySparkException, match="1_2.csv"):
         parse_export_folder(spark, scratch).collect()
 
 
 def test_a_field_that_is_not_an_integer_fails(spark, scratch):
+    # Deliberately corrupted file, made up for the test.
     write(scratch, "4_4.csv", b"4,4,5,x1\n")
     with pytest.raises(PySparkException, match="4_4.csv"):
         parse_export_folder(spark, scratch).collect()

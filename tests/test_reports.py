@@ -54,6 +54,7 @@ def test_size_quantiles_are_within_one_percent_of_rank(spark):
 
 
 def test_listing_reports(spark):
+    # A made-up destination listing for the test.
     listing = spark.createDataFrame(
         [
             ("20250101/1_1.csv", 10, datetime(2025, 1, 1, tzinfo=timezone.utc)),
@@ -76,6 +77,7 @@ def test_listing_reports(spark):
 
 
 def test_launch_plan_and_relaunches(spark):
+    # Made-up launch requests; the bucket paths are invented for the test.
     requests = spark.createDataFrame(
         [
             (1, datetime(2024, 3, 10, 4, 59, tzinfo=timezone.utc), " ProdSku ", "gs://x/out/"),

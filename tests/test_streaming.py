@@ -11,6 +11,7 @@ from keyed_export.streaming import CatalogStream
 
 SCHEMA = "change_id long, op string, LocNbr long, DeptNbr long, SkuUpcNbr long, commit_ts timestamp, ingest_ts timestamp"
 T0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# A made-up catalog and change feed for the test; LATE holds a repeated, a late and a malformed change.
 SNAPSHOT = [(1, 1, 5), (1, 1, 5), (1, 1, 6), (2, 2, 7), (3, 3, 8)]
 EARLY = [
     (1, "I", 1, 1, 9, T0, T0),
