@@ -51,3 +51,37 @@ def test_text_lines_are_plain(spark, scratch):
     data = b"".join(v for k, v in read_folder(folder).items() if k.startswith("part-"))
     assert sorted(data.splitlines()) == [b"1,2", b"3"]
     assert data.endswith(b"\n")
+
+
+def test_slices_keep_their_order_when_adaptive_execution_coalesces(spark, scratch):
+    codes = [(i * 2654435761) % 2147483647 for i in range(20000)]
+    rows = [("hot", c) for c in codes] + [(f"k{i:02d}", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "name string, n long").repartition(8)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        published = write_file_per_key(
+            df,
+            scratch,
+            RunFolder(spark, "sink-test"),
+            name=F.col("name"),
+            order=["name", "n"],
+            text=F.col("n").cast("string"),
+            first=(F.col("name") != "hot") | (F.col("n") == min(codes)),
+        )
+        slices = {r["file_name"]: r["n_slices"] for r in published.collect()}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert slices["hot"] > 1
+    files = read_folder(scratch)
+    assert files["hot"] == (",".join(str(c) for c in sorted(codes)) + "\n").encode()
+    assert all(files[f"k{i:02d}"] == f"{i}\n".encode() for i in range(40))
