@@ -96,28 +96,40 @@ class _Output:
         self.pending = b""
         self.written = 0
 
-    def write(self, data: bytes) -> None:
-        if not data:
+    def _emit(self, data) -> None:
+        if len(data):
+            self.stream.write(data)
+            self.written += len(data)
+
+    def write(self, data) -> None:
+        """Append ``data`` (bytes or a memoryview), keeping the last ``holdback`` bytes pending."""
+        n, k = len(data), self.holdback
+        if n == 0:
             return
-        if self.holdback:
-            data = self.pending + data
-            keep = min(self.holdback, len(data))
-            self.pending = data[len(data) - keep :]
-            data = data[: len(data) - keep]
-        self.stream.write(data)
-        self.written += len(data)
+        if k == 0:
+            self._emit(data)
+        elif n >= k:
+            self._emit(self.pending)
+            self._emit(data[: n - k])
+            self.pending = bytes(data[n - k :])
+        else:
+            combined = self.pending + bytes(data)
+            self._emit(combined[: max(len(combined) - k, 0)])
+            self.pending = combined[max(len(combined) - k, 0) :]
+
+    @property
+    def size(self) -> int:
+        return self.written + len(self.pending)
 
     def close(self, tail: bytes | None = None) -> int:
         """Close; ``tail`` replaces the held-back bytes, ``None`` keeps them."""
-        last = self.pending if tail is None else tail
-        self.stream.write(last)
-        self.written += len(last)
+        self._emit(self.pending if tail is None else tail)
         self.stream.close()
         return self.written
 
 
 class _Slice:
-    """Sequential reader of one staged slice file."""
+    """Sequential reader of one staged slice file, in fixed-size buffers."""
 
     def __init__(self, uri: str) -> None:
         fs, path = resolve(uri)
@@ -126,14 +138,25 @@ class _Slice:
         self.buffer = b""
         self.at = 0
 
-    def chunk(self) -> bytes:
-        """The unread bytes of the current buffer, refilled when empty; ``b''`` at the end."""
+    def at_end(self) -> bool:
+        """True when every byte is consumed; refills the buffer otherwise."""
         if self.at >= len(self.buffer):
             self.buffer, self.at = self.stream.read(COPY_BUFFER), 0
-        return self.buffer[self.at :]
-
-    def advance(self, n: int) -> None:
-        self.at += n
+        return self.at >= len(self.buffer)
+
+    def until(self, marker: bytes) -> tuple[memoryview, bool]:
+        """Consume the buffered bytes up to ``marker`` (and the marker); say whether it was found.
+
+        Returns a view, not a copy, so scanning a buffer is linear in its
+        size however many keys it holds.
+        """
+        view = memoryview(self.buffer)
+        cut = self.buffer.find(marker, self.at)
+        if cut < 0:
+            piece, self.at = view[self.at :], len(self.buffer)
+            return piece, False
+        piece, self.at = view[self.at : cut], cut + len(marker)
+        return piece, True
 
     def close(self) -> None:
         self.stream.close()
@@ -141,31 +164,23 @@ class _Slice:
 
 def _copy_until_key(source: _Slice, out: _Output | None) -> bool:
     """Copy bytes up to the next key start into ``out`` (or skip them); True if one was found."""
-    while True:
-        data = source.chunk()
-        if not data:
-            return False
-        cut = data.find(_KEY_START)
+    while not source.at_end():
+        piece, found = source.until(_KEY_START)
         if out is not None:
-            out.write(data if cut < 0 else data[:cut])
-        if cut >= 0:
-            source.advance(cut + 1)
+            out.write(piece)
+        if found:
             return True
-        source.advance(len(data))
+    return False
 
 
 def _read_name(source: _Slice) -> str:
-    name = b""
-    while True:
-        data = source.chunk()
-        if not data:
-            raise ValueError(f"slice {source.uri} ends inside a file name")
-        tab = data.find(_NAME_END)
-        if tab >= 0:
-            source.advance(tab + 1)
-            return (name + data[:tab]).decode("utf-8")
-        name += data
-        source.advance(len(data))
+    parts = []
+    while not source.at_end():
+        piece, found = source.until(_NAME_END)
+        parts.append(bytes(piece))
+        if found:
+            return b"".join(parts).decode("utf-8")
+    raise ValueError(f"slice {source.uri} ends inside a file name")
 
 
 def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
@@ -191,11 +206,13 @@ def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
                 n_slices, following = 1, index + 1
                 while not found and following < len(uris):
                     nxt = _Slice(uris[following])
+                    before = out.size
                     try:
                         ended = _copy_until_key(nxt, out)
                     finally:
                         nxt.close()
-                    n_slices, following = n_slices + 1, following + 1
+                    n_slices += out.size > before
+                    following += 1
                     if ended:
                         break
                 done.append((file, finish(out, file, uris[index]), n_slices))
