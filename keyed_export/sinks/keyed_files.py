@@ -16,13 +16,13 @@ Spark jobs:
    Partition numbers follow the range order.  Spark's commit protocol makes
    task retries and speculation safe.
 
-2. **Publish.**  One task per slice streams it and writes every key whose
-   first fragment lies in the slice, to a temporary file that is then
-   renamed to its final name, replacing a same-name file.  When the slice
-   ends inside a key, the task reads on through the leading bytes of the
-   following slices until the key ends; the tasks of those slices skip
-   their leading continuation.  Only keys that cross a slice boundary are
-   read twice, and only by one task each.
+2. **Publish.**  Slices are cut into byte ranges, about two per core.  One
+   task per range streams it and writes every key whose first fragment
+   starts in the range, to a temporary file that is then renamed to its
+   final name, replacing a same-name file.  When a key runs past the range
+   or the slice, the task reads on until the key ends; the tasks of the
+   following ranges skip those leading bytes.  Only keys that cross a range
+   boundary are read twice, and only by one task each.
 
 Row data never passes through the Spark driver, no step holds a key in
 memory (copies use a fixed buffer), and repeating any task rewrites the
@@ -129,18 +129,27 @@ class _Output:
 
 
 class _Slice:
-    """Sequential reader of one staged slice file, in fixed-size buffers."""
+    """Sequential reader of one staged slice file from a byte offset, in fixed-size buffers."""
 
-    def __init__(self, uri: str) -> None:
+    def __init__(self, uri: str, start: int = 0) -> None:
         fs, path = resolve(uri)
         self.uri = uri
-        self.stream = fs.open_input_stream(path)
+        self.stream = fs.open_input_file(path)
+        if start:
+            self.stream.seek(start)
+        self.origin = start
         self.buffer = b""
         self.at = 0
 
+    @property
+    def position(self) -> int:
+        """Offset in the file of the next unread byte."""
+        return self.origin + self.at
+
     def at_end(self) -> bool:
         """True when every byte is consumed; refills the buffer otherwise."""
         if self.at >= len(self.buffer):
+            self.origin += len(self.buffer)
             self.buffer, self.at = self.stream.read(COPY_BUFFER), 0
         return self.at >= len(self.buffer)
 
@@ -183,7 +192,7 @@ def _read_name(source: _Slice) -> str:
     raise ValueError(f"slice {source.uri} ends inside a file name")
 
 
-def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
+def _publisher(folder: str, scratch: str, slices, ranges, sep: str, end: str):
     sep_b, end_b = sep.encode("utf-8"), end.encode("utf-8")
 
     def finish(out: _Output, file: str, uri: str) -> int:
@@ -193,13 +202,13 @@ def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
         move_into_place(out.temp, join(folder, file))
         return n
 
-    def publish_slice(index: int) -> list[tuple[str, int, int]]:
+    def publish_range(index: int, low: int, high: int) -> list[tuple[str, int, int]]:
         uris = slices.value
         done = []
-        source = _Slice(uris[index])
+        source = _Slice(uris[index], low)
         try:
             found = _copy_until_key(source, None)
-            while found:
+            while found and source.position - 1 < high:
                 file = _read_name(source)
                 out = _Output(scratch, len(sep_b))
                 found = _copy_until_key(source, out)
@@ -221,42 +230,61 @@ def _publisher(folder: str, scratch: str, slices, sep: str, end: str):
         return done
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plan = ranges.value
         for batch in batches:
-            rows = [r for index in batch["id"] for r in publish_slice(int(index))]
+            rows = [r for task in batch["id"] for r in publish_range(*plan[int(task)])]
             yield pd.DataFrame(rows, columns=["file_name", "n_bytes", "n_slices"])
 
     return run
 
 
-def list_slices(staging: str) -> list[str]:
-    """URIs of the staged slice files, in slice order."""
+def plan_ranges(sizes: list[int], tasks: int) -> list[tuple[int, int, int]]:
+    """Cut slices into about ``tasks`` byte ranges ``(slice, low, high)``, in proportion to size.
+
+    Every slice gets at least one range; ranges of a slice cover it without
+    gaps.  A task owns the files whose first fragment starts in its range.
+    """
+    total = sum(sizes) or 1
+    plan = []
+    for index, size in enumerate(sizes):
+        parts = max(1, min(size, -(-size * tasks // total)))
+        bounds = [size * i // parts for i in range(parts + 1)]
+        plan.extend((index, bounds[i], bounds[i + 1]) for i in range(parts))
+    return plan
+
+
+def list_slices(staging: str) -> list[tuple[str, int]]:
+    """URIs and sizes of the staged slice files, in slice order."""
     fs, root = resolve(staging)
     found = []
     for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
         rel = info.path[len(root) :].lstrip("/")
         folder, _, base = rel.rpartition("/")
         if info.type == pafs.FileType.File and folder.startswith("seg=") and not base.startswith((".", "_")):
-            found.append((int(folder[len("seg=") :]), info.path))
+            found.append((int(folder[len("seg=") :]), info.path, info.size))
     prefix = staging[: len(staging) - len(root)] if staging.endswith(root) else ""
-    return [prefix + path for _, path in sorted(found)]
+    return [(prefix + path, size) for _, path, size in sorted(found)]
 
 
 def publish_staged(spark: SparkSession, staging: str, folder: str, run: RunFolder, *, sep: str, end: str) -> DataFrame:
     """Assemble the staged slices into files under ``folder`` (job 2).
 
-    One task per slice writes every file whose first fragment lies in that
-    slice, reading on into later slices while the file continues there.
-    Returns ``file_name, n_bytes, n_slices`` per file; the result is
-    written to the run folder and read back, so no copy repeats however
-    often the result is used.  Only slice paths (one per partition of the
-    staging job) pass through the driver.
+    Slices are cut into byte ranges in proportion to their size, about two
+    per core.  One task per range writes every file whose first fragment
+    starts in its range, reading on past the range, and into later slices,
+    while the file continues.  Returns ``file_name, n_bytes, n_slices`` per
+    file; the result is written to the run folder and read back, so no copy
+    repeats however often the result is used.  Only slice paths and sizes
+    (one per partition of the staging job) pass through the driver.
     """
-    uris = list_slices(staging)
-    if not uris:
+    listed = list_slices(staging)
+    if not listed:
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
-    shared = spark.sparkContext.broadcast(uris)
-    slices = spark.range(len(uris), numPartitions=len(uris))
-    published = slices.mapInPandas(_publisher(folder, run.path("assemble"), shared, sep, end), PUBLISHED_SCHEMA)
+    plan = plan_ranges([size for _, size in listed], 2 * spark.sparkContext.defaultParallelism)
+    uris = spark.sparkContext.broadcast([uri for uri, _ in listed])
+    ranges = spark.sparkContext.broadcast(plan)
+    tasks = spark.range(len(plan), numPartitions=len(plan))
+    published = tasks.mapInPandas(_publisher(folder, run.path("assemble"), uris, ranges, sep, end), PUBLISHED_SCHEMA)
     result_path = run.path("published")
     published.write.mode("errorifexists").parquet(result_path)
     return spark.read.parquet(result_path)

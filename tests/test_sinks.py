@@ -85,3 +85,18 @@ def test_slices_keep_their_order_when_adaptive_execution_coalesces(spark, scratc
     files = read_folder(scratch)
     assert files["hot"] == (",".join(str(c) for c in sorted(codes)) + "\n").encode()
     assert all(files[f"k{i:02d}"] == f"{i}\n".encode() for i in range(40))
+
+
+def test_ranges_cover_every_slice_in_proportion():
+    from keyed_export.sinks.keyed_files import plan_ranges
+
+    plan = plan_ranges([1000, 10, 0, 3000], 8)
+    by_slice = {}
+    for index, low, high in plan:
+        by_slice.setdefault(index, []).append((low, high))
+    assert sorted(by_slice) == [0, 1, 2, 3]
+    for index, size in enumerate([1000, 10, 0, 3000]):
+        spans = by_slice[index]
+        assert spans[0][0] == 0 and spans[-1][1] == size
+        assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+    assert len(by_slice[3]) > len(by_slice[0]) >= len(by_slice[1]) == 1
