@@ -41,8 +41,6 @@ from keyed_export.sinks.keyed_files import write_file_per_key
 #: Most copies of one code rendered by a single fragment row.
 DEFAULT_MAX_REPEATS = 4096
 
-MANIFEST_COLUMNS = ("group_key", DIVISION, DEPARTMENT, "path", "n_values", "n_distinct", "n_bytes")
-
 
 def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
     """Fragments of every export file, with a total order.
