@@ -260,3 +260,10 @@ SELECT coalesce(e.LocNbr, t.LocNbr) AS LocNbr, coalesce(e.DeptNbr, t.DeptNbr) AS
 FROM named e FULL OUTER JOIN today t ON e.LocNbr = t.LocNbr AND e.DeptNbr = t.DeptNbr
 """
 )
+
+LAUNCH_TABLE_SPELLINGS_SQL = """
+SELECT table_name,
+       nullif(regexp_replace(lower(trim(table_name)), '[^a-z0-9]', '', 'g'), '') AS normalized,
+       count(*) AS n_requests
+FROM launch_requests GROUP BY table_name
+"""

@@ -258,6 +258,11 @@ def launch_plan(spark: SparkSession, tables: str) -> DataFrame:
     return launches.launch_plan(_table(spark, tables, LAUNCHES))
 
 
+def launch_table_spellings(spark: SparkSession, tables: str) -> DataFrame:
+    """The spellings of the source table in launch requests, with their normalized name."""
+    return launches.table_spellings(_table(spark, tables, LAUNCHES))
+
+
 def same_day_relaunches(spark: SparkSession, tables: str) -> DataFrame:
     """Run dates with more than one launch request."""
     return launches.same_day_relaunches(_table(spark, tables, LAUNCHES))

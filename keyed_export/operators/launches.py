@@ -56,3 +56,18 @@ def same_day_relaunches(requests: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_requests") > 1)
     )
+
+
+def table_spellings(requests: DataFrame) -> DataFrame:
+    """How launch requests spell their source table.
+
+    One row per distinct spelling as sent (null included): ``table_name``,
+    ``normalized`` (trimmed, lower-cased, letters and digits only; null when
+    blank) and ``n_requests``.  Spellings with the same normalized name name
+    the same table in a case- and punctuation-blind catalog, such as
+    ``ProdSku``, ``PRODSKU`` and ``PROD_SKU``.
+    """
+    normalized = F.regexp_replace(F.lower(F.trim(F.col("table_name"))), "[^a-z0-9]", "")
+    return requests.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_requests")).select(
+        "table_name", F.when(normalized != "", normalized).alias("normalized"), "n_requests"
+    )
