@@ -11,13 +11,13 @@ Plan, for a catalog of any size and skew:
   type at once and guarded against nulls while they flow.
 * Each distinct (division, department, code) triple is counted: a hash
   aggregate whose map-side step collapses repeated rows before the shuffle.
-  The counts are persisted because two jobs read them.
+  The counts are written to the run folder, which cuts the lineage, and
+  read back by the later jobs; the first job to read every row is this one,
+  so a null fails the run here, before anything is published.
 * One header fragment per group and one fragment per triple (a triple with
   very many copies is cut into pieces of at most ``max_repeats`` copies) go
   to :func:`~keyed_export.sinks.keyed_files.write_file_per_key`, which
   range-splits hot groups across tasks and assembles each file in order.
-  Its staging job is the first to read every row, so a null fails the run
-  there, before anything is published.
 * Per-group numbers (values, distinct codes, file size) come from the counts.
   They are joined with what was published and written to the run folder as
   the manifest; the write fails unless every group got a file of exactly
@@ -26,7 +26,6 @@ Plan, for a catalog of any size and skew:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,18 +134,20 @@ def export_counts(
     spark = counts.sparkSession
     date = resolve_run_date(run_date)
     run = RunFolder(spark, "export", work_root)
-    counts = counts.filter(F.col("copies") > 0).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = group_stats(counts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        counts_path = run.path("counts")
+        counts.filter(F.col("copies") > 0).write.mode("errorifexists").parquet(counts_path)
+        counts = spark.read.parquet(counts_path)
+        stats_path = run.path("stats")
+        group_stats(counts).write.mode("errorifexists").parquet(stats_path)
+        stats = spark.read.parquet(stats_path)
         published = write_group_files(counts, join(dest, date), run, max_repeats, groups=stats)
         manifest_path = run.path("manifest")
         checked_manifest(stats, published, date).write.mode("errorifexists").parquet(manifest_path)
     except Exception:
         run.remove()
         raise
-    finally:
-        stats.unpersist()
-        counts.unpersist()
+    run.remove("counts")
     return spark.read.parquet(manifest_path)
 
 
