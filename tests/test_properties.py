@@ -76,3 +76,17 @@ def test_preflight_reports_types_and_nulls(spark):
         "DeptNbr": ("double", False, 0, False),
         "SkuUpcNbr": (None, False, None, False),
     }
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=catalogs)
+def test_export_then_parse_keeps_the_row_multiset(spark, rows):
+    from collections import Counter
+
+    from keyed_export.plans.readback import parse_export_folder
+
+    dest = RunFolder(spark, "property").path("root")
+    catalog_export(spark.createDataFrame(rows, SCHEMA), dest, "20240115", max_repeats=2)
+    folder = os.path.join(dest.removeprefix("file:"), "20240115")
+    parsed = parse_export_folder(spark, folder).collect() if rows else []
+    assert Counter(tuple(r)[1:] for r in parsed) == Counter(rows)
