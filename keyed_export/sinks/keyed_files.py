@@ -275,7 +275,7 @@ def publish_staged(spark: SparkSession, staging: str, folder: str, run: RunFolde
     while the file continues.  Returns ``file_name, n_bytes, n_slices`` per
     file; the result is written to the run folder and read back, so no copy
     repeats however often the result is used.  Only slice paths and sizes
-    (one per partition of the staging job) pass through the driver.
+    (one per partition of the staging job) pass through the Spark driver.
     """
     listed = list_slices(staging)
     if not listed:
