@@ -175,13 +175,13 @@ WHERE f.folder <> '20250102'
 LAUNCH_PLAN_SQL = """
 WITH r AS (
   SELECT launch_id, strftime(timezone('America/New_York', requested_at), '%Y%m%d') AS run_date,
-         table_name IS NULL OR trim(table_name) = '' AS no_table,
-         dest_path IS NULL OR trim(dest_path) = '' AS no_dest, table_name, dest_path
+         table_name IS NULL OR regexp_replace(table_name, '^\\s+|\\s+$', '', 'g') = '' AS no_table,
+         dest_path IS NULL OR regexp_replace(dest_path, '^\\s+|\\s+$', '', 'g') = '' AS no_dest, table_name, dest_path
   FROM launch_requests
 )
 SELECT launch_id, run_date, NOT (no_table OR no_dest) AS accepted,
        CASE WHEN no_table THEN 'missing table' WHEN no_dest THEN 'missing destination' END AS reason,
-       CASE WHEN NOT no_table THEN trim(table_name) END AS "table",
+       CASE WHEN NOT no_table THEN regexp_replace(table_name, '^\\s+|\\s+$', '', 'g') END AS "table",
        CASE WHEN NOT no_dest THEN regexp_replace(dest_path, '/+$', '') || '/' || run_date || '/' END AS folder
 FROM r
 """
@@ -263,7 +263,7 @@ FROM named e FULL OUTER JOIN today t ON e.LocNbr = t.LocNbr AND e.DeptNbr = t.De
 
 LAUNCH_TABLE_SPELLINGS_SQL = """
 SELECT table_name,
-       nullif(regexp_replace(lower(trim(table_name)), '[^a-z0-9]', '', 'g'), '') AS normalized,
+       nullif(regexp_replace(lower(table_name), '[^a-z0-9]', '', 'g'), '') AS normalized,
        count(*) AS n_requests
 FROM launch_requests GROUP BY table_name
 """

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from keyed_export.functions.columns import run_date_prefix
 
 
+def _trimmed(text: Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _blank(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | (_trimmed(text) == "")
 
 
 def launch_plan(requests: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def launch_plan(requests: DataFrame) -> DataFrame:
         run_date.alias("run_date"),
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
-        F.when(~no_table, F.trim(F.col("table_name"))).alias("table"),
+        F.when(~no_table, _trimmed(F.col("table_name"))).alias("table"),
         F.when(~no_dest, F.concat(root, F.lit("/"), run_date, F.lit("/"))).alias("folder"),
     )
 
@@ -67,7 +72,7 @@ def table_spellings(requests: DataFrame) -> DataFrame:
     the same table in a case- and punctuation-blind catalog, such as
     ``ProdSku``, ``PRODSKU`` and ``PROD_SKU``.
     """
-    normalized = F.regexp_replace(F.lower(F.trim(F.col("table_name"))), "[^a-z0-9]", "")
+    normalized = F.regexp_replace(F.lower(_trimmed(F.col("table_name"))), "[^a-z0-9]", "")
     return requests.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_requests")).select(
         "table_name", F.when(normalized != "", normalized).alias("normalized"), "n_requests"
     )

@@ -84,6 +84,7 @@ def test_launch_plan_and_relaunches(spark):
             (2, datetime(2024, 3, 10, 5, 1, tzinfo=timezone.utc), "PRODSKU", None),
             (3, datetime(2024, 3, 10, 5, 1, tzinfo=timezone.utc), "  ", "gs://x/out"),
             (4, datetime(2024, 3, 11, 3, 0, tzinfo=timezone.utc), "PROD_SKU", "gs://x/out//"),
+            (5, datetime(2024, 7, 1, 12, 0, tzinfo=timezone.utc), "\tprodsku\n", "\t"),
         ],
         "launch_id long, requested_at timestamp, table_name string, dest_path string",
     )
@@ -92,6 +93,7 @@ def test_launch_plan_and_relaunches(spark):
     assert plan[2] == ("20240310", False, "missing destination", "PRODSKU", None)
     assert plan[3] == ("20240310", False, "missing table", None, "gs://x/out/20240310/")
     assert plan[4] == ("20240310", True, None, "PROD_SKU", "gs://x/out/20240310/")
+    assert plan[5] == ("20240701", False, "missing destination", "prodsku", None)
     again = {r["run_date"]: tuple(r)[1:] for r in launches.same_day_relaunches(requests).collect()}
     assert again == {"20240310": (3, 2, 4)}
 
