@@ -24,8 +24,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from keyed_export.plans.database import export_database_table
 from keyed_export.plans.export import catalog_export
-from keyed_export.sources.database import read_database_table
 from keyed_export.sources.tables import scan_named_table
 
 
@@ -52,20 +52,21 @@ def main(argv: list[str] | None = None) -> None:
     if args.jdbc_url:
         if args.table is None or args.partition_column is None or args.lower_bound is None or args.upper_bound is None:
             raise SystemExit("--jdbc-url needs --table, --partition-column, --lower-bound and --upper-bound")
-        catalog = read_database_table(
+        manifest = export_database_table(
             spark,
             args.jdbc_url,
             args.table,
+            args.dest,
+            args.run_date,
             partition_column=args.partition_column,
             lower_bound=args.lower_bound,
             upper_bound=args.upper_bound,
             num_partitions=args.partitions,
         )
     elif args.files:
-        catalog = spark.read.format(args.format).load(args.files)
+        manifest = catalog_export(spark.read.format(args.format).load(args.files), args.dest, args.run_date)
     else:
-        catalog = scan_named_table(spark, args.table)
-    manifest = catalog_export(catalog, args.dest, args.run_date)
+        manifest = catalog_export(scan_named_table(spark, args.table), args.dest, args.run_date)
     if args.manifest:
         manifest.write.mode("errorifexists").parquet(args.manifest)
     print(f"published {manifest.count()} files")
