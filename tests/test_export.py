@@ -138,3 +138,21 @@ def test_hot_group_is_split_across_slices_and_reassembled(spark, scratch):
     assert len(files) == 31
     assert all(files[f"20240115/1_{d}.csv"] == f"1,{d},{d * 11}\n".encode() for d in range(30))
     assert {r["group_key"]: r["n_values"] for r in manifest.collect()}["12_262"] == 3050
+
+
+def test_rerun_after_a_stop_mid_publish_restores_every_file(spark, scratch):
+    export(spark, FIXTURE, scratch)
+    folder = os.path.join(scratch, "20240115")
+    # A made-up half-finished state: one file from an older run, one missing, one stray file.
+    with open(os.path.join(folder, "12_101.csv"), "wb") as f:
+        f.write(b"12,101,1\n")
+    os.remove(os.path.join(folder, "13_201.csv"))
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"kept\n")
+    export(spark, FIXTURE, scratch)
+    assert tree(scratch) == {
+        "20240115/12_101.csv": b"12,101,987654001,987654002\n",
+        "20240115/12_102.csv": b"12,102,987654003\n",
+        "20240115/13_201.csv": b"13,201,987654004\n",
+        "20240115/notes.txt": b"kept\n",
+    }
