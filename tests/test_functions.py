@@ -71,3 +71,13 @@ def test_split_key_takes_text_around_the_first_underscore(spark):
     division, department = split_key("k")
     got = [tuple(r) for r in df.select(division, department).collect()]
     assert got == [("1", "11"), ("-1", "-2"), ("11", "1")]
+
+
+def test_four_rows_give_four_key_value_pairs(spark):
+    from keyed_export.operators.grouping import to_key_value
+    from keyed_export.operators.validation import export_rows
+
+    rows = [(12, 101, 987654001), (12, 101, 987654002), (12, 102, 987654003), (13, 201, 987654004)]
+    df = export_rows(spark.createDataFrame(rows, "LocNbr long, DeptNbr long, SkuUpcNbr long"))
+    got = sorted(tuple(r) for r in to_key_value(df).collect())
+    assert got == [("12_101", "987654001"), ("12_101", "987654002"), ("12_102", "987654003"), ("13_201", "987654004")]
