@@ -29,6 +29,17 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(scheme + uri[len(parsed.scheme) :])
 
 
+#: File system kinds whose uploads become visible only when complete, so a
+#: file can be written straight to its final name.
+OBJECT_STORES = frozenset({"s3", "gcs", "abfs"})
+
+
+def is_object_store(uri: str) -> bool:
+    """True when ``uri`` is on an object store, where a rename is a copy."""
+    fs, _ = resolve(uri)
+    return fs.type_name in OBJECT_STORES
+
+
 def join(folder: str, name: str) -> str:
     """Join a folder URI and a relative name with one slash."""
     return folder.rstrip("/") + "/" + name.lstrip("/")

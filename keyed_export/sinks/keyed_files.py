@@ -19,7 +19,9 @@ Spark jobs:
 2. **Publish.**  Slices are cut into byte ranges, about two per core.  One
    task per range streams it and writes every key whose first fragment
    starts in the range, to a temporary file that is then renamed to its
-   final name, replacing a same-name file.  When a key runs past the range
+   final name, replacing a same-name file.  On object stores, where a
+   rename is a copy and an upload becomes visible only when complete, the
+   file is written straight to its final name.  When a key runs past the range
    or the slice, the task reads on until the key ends; the tasks of the
    following ranges skip those leading bytes.  Only keys that cross a range
    boundary are read twice, and only by one task each.
@@ -40,7 +42,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_export.files import COPY_BUFFER, join, move_into_place, resolve
+from keyed_export.files import COPY_BUFFER, OBJECT_STORES, is_object_store, join, move_into_place, resolve
 from keyed_export.session import RunFolder
 
 PUBLISHED_SCHEMA = "file_name string, n_bytes bigint, n_slices int"
@@ -85,12 +87,17 @@ def stage_fragments(
 
 
 class _Output:
-    """A file being written to a temporary name, optionally holding back its last bytes."""
+    """A file being written, optionally holding back its last bytes.
 
-    def __init__(self, scratch: str, holdback: int) -> None:
-        self.temp = join(scratch, uuid.uuid4().hex)
+    It is written to ``target`` when given, else to a new temporary name
+    under ``scratch``.
+    """
+
+    def __init__(self, scratch: str, holdback: int, target: str | None = None) -> None:
+        self.temp = target if target is not None else join(scratch, uuid.uuid4().hex)
         fs, path = resolve(self.temp)
-        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        if fs.type_name not in OBJECT_STORES:
+            fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.stream = fs.open_output_stream(path)
         self.holdback = holdback
         self.pending = b""
@@ -194,12 +201,17 @@ def _read_name(source: _Slice) -> str:
 
 def _publisher(folder: str, scratch: str, slices, ranges, sep: str, end: str):
     sep_b, end_b = sep.encode("utf-8"), end.encode("utf-8")
+    direct = is_object_store(folder)
+
+    def start(file: str) -> _Output:
+        return _Output(scratch, len(sep_b), join(folder, file) if direct else None)
 
     def finish(out: _Output, file: str, uri: str) -> int:
         if out.pending != sep_b:
             raise ValueError(f"slice {uri}: file {file} does not end with the separator")
         n = out.close(end_b)
-        move_into_place(out.temp, join(folder, file))
+        if not direct:
+            move_into_place(out.temp, join(folder, file))
         return n
 
     def publish_range(index: int, low: int, high: int) -> list[tuple[str, int, int]]:
@@ -210,7 +222,7 @@ def _publisher(folder: str, scratch: str, slices, ranges, sep: str, end: str):
             found = _copy_until_key(source, None)
             while found and source.position - 1 < high:
                 file = _read_name(source)
-                out = _Output(scratch, len(sep_b))
+                out = start(file)
                 found = _copy_until_key(source, out)
                 n_slices, following = 1, index + 1
                 while not found and following < len(uris):

@@ -100,3 +100,10 @@ def test_ranges_cover_every_slice_in_proportion():
         assert spans[0][0] == 0 and spans[-1][1] == size
         assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     assert len(by_slice[3]) > len(by_slice[0]) >= len(by_slice[1]) == 1
+
+
+def test_local_destinations_are_not_object_stores():
+    from keyed_export.files import is_object_store
+
+    assert not is_object_store("/tmp/some/folder")
+    assert not is_object_store("file:/tmp/some/folder")
