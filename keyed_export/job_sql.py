@@ -267,3 +267,13 @@ SELECT table_name,
        count(*) AS n_requests
 FROM launch_requests GROUP BY table_name
 """
+
+CHANGED_CATALOG_FILES_SQL = (
+    _USABLE_CHANGES
+    + """
+, after AS (SELECT LocNbr, DeptNbr, SkuUpcNbr FROM delta, range(n_after))
+SELECT '20250102/' || LocNbr || '_' || DeptNbr || '.csv' AS path,
+       LocNbr || ',' || DeptNbr || ',' || string_agg(CAST(SkuUpcNbr AS VARCHAR), ',' ORDER BY SkuUpcNbr) || chr(10) AS content
+FROM after GROUP BY LocNbr, DeptNbr
+"""
+)

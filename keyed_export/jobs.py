@@ -26,7 +26,7 @@ from keyed_export.functions.columns import (
     split_key,
 )
 from keyed_export.operators import changes, destination, grouping, launches, profiling, validation
-from keyed_export.plans.export import catalog_export, write_group_files
+from keyed_export.plans.export import catalog_export, export_changed_groups, write_group_files
 from keyed_export.plans.readback import parse_export_folder
 from keyed_export.session import RunFolder, ship_package
 from keyed_export.sources.tables import scan_named_table
@@ -171,6 +171,29 @@ def export_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return files.select(F.concat(F.lit(SNAPSHOT_RUN_DATE + "/"), "file_name").alias("path"), "content")
 
 
+def export_snapshot_then_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Export the snapshot, then rewrite only the files the change feed changes.
+
+    Returns ``path, content`` of every non-empty group's file afterwards,
+    which equals the export of the changed catalog.
+    """
+    ship_package(spark)
+    dest = RunFolder(spark, "incremental").path("root")
+    snapshot, feed = _table(spark, tables, CATALOG), _table(spark, tables, CHANGES)
+    catalog_export(snapshot, dest, SNAPSHOT_RUN_DATE)
+    export_changed_groups(snapshot, feed, dest, SNAPSHOT_RUN_DATE)
+    after = changes.triple_delta(_catalog_rows(spark, tables), feed).filter(F.col("n_after") > 0)
+    present = after.select(grouping.DIVISION, grouping.DEPARTMENT).distinct()
+    files = read_back_files(spark, join(dest, SNAPSHOT_RUN_DATE)).withColumns(
+        {
+            grouping.DIVISION: F.regexp_extract("file_name", r"^(-?[0-9]+)_", 1).cast("bigint"),
+            grouping.DEPARTMENT: F.regexp_extract("file_name", r"_(-?[0-9]+)\.csv$", 1).cast("bigint"),
+        }
+    )
+    kept = files.join(present, [grouping.DIVISION, grouping.DEPARTMENT], "left_semi")
+    return kept.select(F.concat(F.lit(SNAPSHOT_RUN_DATE + "/"), "file_name").alias("path"), "content")
+
+
 def export_snapshot_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """Export the catalog and return the run's manifest."""
     ship_package(spark)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from keyed_export.functions.columns import FIELD_SEPARATOR, composite_key, file_name, format_value, output_path
 from keyed_export.functions.dates import resolve_run_date
+from keyed_export.operators.changes import TRIPLE, triple_delta
 from keyed_export.operators.grouping import DEPARTMENT, DIVISION, GROUP, VALUE, group_stats, value_counts
 from keyed_export.operators.validation import export_rows
 from keyed_export.session import RunFolder
@@ -204,3 +205,31 @@ def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> D
         F.raise_error(mismatch).cast("bigint")
     )
     return joined.select("group_key", *GROUP, "path", "n_values", "n_distinct", n_bytes.alias("n_bytes"))
+
+
+def export_changed_groups(
+    snapshot: DataFrame,
+    changes: DataFrame,
+    dest: str,
+    run_date: str | None = None,
+    *,
+    work_root: str | None = None,
+    max_repeats: int = DEFAULT_MAX_REPEATS,
+) -> DataFrame:
+    """Rewrite only the files of groups whose line changes when ``changes`` is applied.
+
+    ``snapshot`` is the catalog the dated folder was exported from and
+    ``changes`` the change feed (see :mod:`keyed_export.operators.changes`).
+    Groups whose line is unchanged keep their files untouched; groups
+    emptied by deletes have no line and keep their old file.  Returns the
+    manifest of the rewritten files.
+    """
+    delta = triple_delta(export_rows(snapshot), changes)
+    changed = (
+        delta.groupBy(*GROUP)
+        .agg(F.max((F.col("n_before") != F.col("n_after")).cast("int")).alias("_changed"))
+        .filter(F.col("_changed") == 1)
+        .select(*GROUP)
+    )
+    counts = delta.join(changed, list(GROUP), "left_semi").select(*TRIPLE, F.col("n_after").alias("copies"))
+    return export_counts(counts, dest, run_date, work_root=work_root, max_repeats=max_repeats)

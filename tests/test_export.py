@@ -156,3 +156,28 @@ def test_rerun_after_a_stop_mid_publish_restores_every_file(spark, scratch):
         "20240115/13_201.csv": b"13,201,987654004\n",
         "20240115/notes.txt": b"kept\n",
     }
+
+
+def test_incremental_export_rewrites_only_changed_groups(spark, scratch):
+    from datetime import datetime, timezone
+
+    from keyed_export.plans.export import export_changed_groups
+
+    export(spark, FIXTURE, scratch)
+    folder = os.path.join(scratch, "20240115")
+    # Marks an unchanged group's file, made up for the test, to prove it is not rewritten.
+    with open(os.path.join(folder, "13_201.csv"), "wb") as f:
+        f.write(b"untouched\n")
+    t0 = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    feed = spark.createDataFrame(
+        [(1, "D", 12, 101, 987654001, t0), (2, "I", 12, 102, 5, t0), (3, "D", 12, 102, 5, t0.replace(year=2024))],
+        "change_id long, op string, LocNbr long, DeptNbr long, SkuUpcNbr long, commit_ts timestamp",
+    )
+    snapshot = spark.createDataFrame(FIXTURE, SCHEMA)
+    manifest = export_changed_groups(snapshot, feed, scratch, "20240115")
+    assert sorted(r["group_key"] for r in manifest.collect()) == ["12_101", "12_102"]
+    assert tree(scratch) == {
+        "20240115/12_101.csv": b"12,101,987654002\n",
+        "20240115/12_102.csv": b"12,102,5,987654003\n",
+        "20240115/13_201.csv": b"untouched\n",
+    }

@@ -38,6 +38,7 @@ CASES = {
     "changed_export_groups": (jobs.changed_export_groups, job_sql.CHANGED_GROUPS_SQL),
     "group_code_delta": (jobs.group_code_delta, job_sql.CODE_DELTA_SQL),
     "export_plan": (jobs.export_plan, job_sql.EXPORT_PLAN_SQL),
+    "export_snapshot_then_changes": (jobs.export_snapshot_then_changes, job_sql.CHANGED_CATALOG_FILES_SQL),
     "launch_table_spellings": (jobs.launch_table_spellings, job_sql.LAUNCH_TABLE_SPELLINGS_SQL),
     "daily_export_diff": (jobs.daily_export_diff, job_sql.DAILY_EXPORT_DIFF_SQL),
 }
