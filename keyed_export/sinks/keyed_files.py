@@ -189,6 +189,19 @@ def _copy_until_key(source: _Slice, out: _Output | None) -> bool:
     return False
 
 
+def _skip_to_key(source: _Slice, high: int) -> bool:
+    """Skip to the next key start; True only if it lies before offset ``high``.
+
+    Stops reading once the range is passed, so a range inside a long key
+    reads at most one buffer.
+    """
+    while not source.at_end() and source.position < high:
+        _, found = source.until(_KEY_START)
+        if found:
+            return source.position - 1 < high
+    return False
+
+
 def _read_name(source: _Slice) -> str:
     parts = []
     while not source.at_end():
@@ -219,7 +232,7 @@ def _publisher(folder: str, scratch: str, slices, ranges, sep: str, end: str):
         done = []
         source = _Slice(uris[index], low)
         try:
-            found = _copy_until_key(source, None)
+            found = _skip_to_key(source, high)
             while found and source.position - 1 < high:
                 file = _read_name(source)
                 out = start(file)
