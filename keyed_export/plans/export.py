@@ -38,8 +38,11 @@ from keyed_export.session import RunFolder
 from keyed_export.files import join
 from keyed_export.sinks.keyed_files import write_file_per_key
 
-#: Most copies of one code rendered by a single fragment row.
-DEFAULT_MAX_REPEATS = 4096
+#: Most copies of one code rendered by a single fragment row.  Range
+#: partitioning balances rows, not bytes, so a slice of pieces holds up to
+#: this many times the values of an ordinary slice; a small value keeps a
+#: heavily repeated code spread over many slices.
+DEFAULT_MAX_REPEATS = 8
 
 
 def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:

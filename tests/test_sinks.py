@@ -107,3 +107,20 @@ def test_local_destinations_are_not_object_stores():
 
     assert not is_object_store("/tmp/some/folder")
     assert not is_object_store("file:/tmp/some/folder")
+
+
+def test_a_heavily_repeated_code_spreads_over_slices(spark, scratch):
+    from keyed_export.plans.export import write_group_files
+    from keyed_export.operators.grouping import value_counts
+
+    rows = [(5, 5, 77)] * 30000 + [(g, 1, v) for g in range(40) for v in range(50)]
+    counts = value_counts(spark.createDataFrame(rows, "LocNbr long, DeptNbr long, SkuUpcNbr long"))
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        published = write_group_files(counts, scratch, RunFolder(spark, "sink-test"))
+        slices = {r["file_name"]: r["n_slices"] for r in published.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert slices["5_5.csv"] > 1
+    assert read_folder(scratch)["5_5.csv"] == ("5,5," + ",".join(["77"] * 30000) + "\n").encode()
