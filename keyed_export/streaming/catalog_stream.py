@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyed_export.files import join, resolve
+from keyed_export.operators.destination import export_files, list_destination
 from keyed_export.functions.dates import resolve_run_date
 from keyed_export.operators.changes import TRIPLE, unusable_reason, usable_changes
 from keyed_export.operators.grouping import GROUP, value_counts
@@ -139,6 +140,19 @@ class CatalogStream:
             raise RuntimeError("the stream has not exported its snapshot yet")
         return self.spark.read.parquet(self._catalog_path).filter(F.col("copies") > 0).drop("bucket")
 
+    def emptied_groups(self) -> DataFrame:
+        """Files the stream left for groups that no longer have rows: ``LocNbr, DeptNbr, path``.
+
+        A group emptied by deletes has no line to write, so its file from the
+        snapshot or an earlier batch stays in the dated folder.  The folder is
+        listed and each export file whose group has no rows in the current
+        counts is reported; ``path`` is relative to the destination root.
+        """
+        listing = list_destination(self.spark, self.dest)
+        files = export_files(listing).filter(F.col("folder") == F.lit(self.run_date))
+        current = self.current_catalog().select(*GROUP).distinct()
+        return files.join(current, list(GROUP), "left_anti").select(*GROUP, "path")
+
     def start(self, changes: DataFrame, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
         """Export the snapshot if needed and start the decision and quarantine queries.
 

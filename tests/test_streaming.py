@@ -58,3 +58,4 @@ def test_a_bucket_emptied_by_deletes_is_replaced(spark, scratch):
         query.awaitTermination()
     assert stream.current_catalog().count() == 0
     assert files(os.path.join(dest, "20250102")) == {"7_7.csv": b"7,7,1,2\n"}
+    assert [tuple(r) for r in stream.emptied_groups().collect()] == [(7, 7, "20250102/7_7.csv")]
