@@ -25,3 +25,8 @@ def test_cli_needs_a_source_and_a_destination():
         cli.parse_args(["--dest", "/x"])
     with pytest.raises(SystemExit):
         cli.parse_args(["--table", "prod_sku"])
+
+
+def test_cli_database_export_needs_a_partition_column_and_bounds(spark, scratch):
+    with pytest.raises(SystemExit, match="--partition-column"):
+        cli.main(["--jdbc-url", "jdbc:none", "--table", "prod_sku", "--dest", scratch])
