@@ -13,7 +13,7 @@ replicate documents near a border, until each fits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyed_export.llm.components import connected_components
-from keyed_export.llm.shingles import combine, mix, words_of
+from keyed_export.llm.shingles import combine, mix, slices, words_of
 from keyed_export.session import RunFolder, ship_package
 
 SHINGLE_WORDS = 4
@@ -31,6 +31,9 @@ MIN_PERCENT = 85
 LEAF = 1_000
 #: Pivot documents of a region that is divided, on average, and how often one may be divided.
 PIVOTS, MAX_DEPTH = 4, 4
+#: Near documents share this many shingles at the start of their order, or one in SHARE of all if that is more.
+#: A document with fewer has no near one.  Higher values look at more shingles and at fewer whole documents.
+SHARED, SHARE = 6, 16
 #: One document in SAMPLE tells which shingles are common, at most MAX_COMMON of them.
 #: They are looked at last; this changes the order of work and never the result.
 SAMPLE, MAX_COMMON = 32, 1 << 20
@@ -45,6 +48,10 @@ def shingle_sets(texts: pa.Array, size: int, common: np.ndarray | None = None) -
 
     Longer shingles have smaller ids, and ``common`` ones the largest.
     """
+    return [ids for part in slices(texts) for ids in _slice_sets(part, size, common)]
+
+
+def _slice_sets(texts: pa.Array, size: int, common: np.ndarray | None) -> list[np.ndarray]:
     words = words_of(texts)
     ids, lengths, owners = combine(words, size)
     counts = np.bincount(words.texts, minlength=len(texts))
@@ -78,8 +85,9 @@ def _node(ids: np.ndarray) -> int:
 
 
 def _prefix(n: int, percent: int) -> int:
-    """Shingles of which two sets with at least ``percent`` in common must share one."""
-    return n - -(-percent * n // 100) + 1 if n else 0
+    """Shingles at the start of a set's order among which a near set has enough."""
+    must = -(-percent * n // 100)
+    return n - must + min(max(SHARED, n // SHARE), must)
 
 
 def _near(common: int, a: int, b: int, percent: int) -> bool:
@@ -234,19 +242,30 @@ def _join_blocks(regions: DataFrame, percent: int, leaf: int) -> DataFrame:
     return _join_regions(regions.select(F.explode(pairs).alias("region"), "node", "ids"), percent)
 
 
-def _link_regions(regions: DataFrame, percent: int, leaf: int, run: RunFolder) -> DataFrame:
-    """All links that the regions' near pairs need, however large a region is."""
-    spark = regions.sparkSession
+def _as_placed(regions: DataFrame) -> DataFrame:
+    """Divided regions carry their sets already."""
+    return regions
+
+
+def _link_regions(
+    members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int, leaf: int, run: RunFolder
+) -> DataFrame:
+    """All links that the regions' near pairs need, however large a region is.
+
+    ``members`` has ``region, node``; ``with_sets`` adds the shingle ids.
+    """
+    spark = members.sparkSession
     links = []
     for depth in range(MAX_DEPTH + 1):
-        sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
+        sizes = members.groupBy("region").agg(F.count("*").alias("size"))
         sizes.where(F.col("size") > leaf).write.parquet(run.path(f"large-{depth}"))
         large = spark.read.parquet(run.path(f"large-{depth}"))
         if large.isEmpty():
-            links.append(_join_regions(regions, percent))
+            links.append(_join_regions(with_sets(members), percent))
             break
-        links.append(_join_regions(regions.join(large, "region", "left_anti"), percent))
-        regions = regions.join(large, "region")
+        links.append(_join_regions(with_sets(members.join(large, "region", "left_anti")), percent))
+        with_sets(members.join(large, "region", "left_semi")).write.parquet(run.path(f"sets-{depth}"))
+        regions = spark.read.parquet(run.path(f"sets-{depth}")).join(large, "region")
         if depth == MAX_DEPTH:
             links.append(_join_blocks(regions, percent, leaf))
             break
@@ -264,7 +283,8 @@ def _link_regions(regions: DataFrame, percent: int, leaf: int, run: RunFolder) -
         whole = work.where("not divided").select(F.col("parent").alias("region"))
         links.append(_join_blocks(regions.join(whole, "region"), percent, leaf))
         going_on = parts.where("not done").join(work.where("divided"), "parent").select("parent", "region")
-        regions = placed.join(going_on, ["parent", "region"]).select("region", "node", "ids")
+        members = placed.join(going_on, ["parent", "region"]).select("region", "node", "ids")
+        with_sets = _as_placed
     return reduce(DataFrame.union, links)
 
 
@@ -283,11 +303,6 @@ def _common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     return np.sort(found["id"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _if_small(table: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast when it has few enough rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def jaccard_components(
     df: DataFrame,
     doc_id: str = "doc_id",
@@ -324,18 +339,25 @@ def jaccard_components(
 
     docs.mapInArrow(sign, "doc_id long, n_shingles long, node long, keys array<long>").write.parquet(run.path("signed"))
     signed = spark.read.parquet(run.path("signed"))
-    keys = signed.select("node", F.explode("keys").alias("key"))
+    keys = signed.select("node", "n_shingles", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared.select("key").write.parquet(run.path("shared"))
+    meeting = keys.join(spark.read.parquet(run.path("shared")), "key").distinct()
+    meeting.write.parquet(run.path("meeting"))
+    meeting = spark.read.parquet(run.path("meeting"))
+    # A near set may be smaller and so have to share less.
+    least = F.floor(F.col("n_shingles") * (percent / 100))
+    must = F.greatest(F.floor(least * (percent / 100)), F.lit(1))
+    needed = F.least(must, F.greatest(F.lit(SHARED), F.floor(least / SHARE)))
+    enough = meeting.groupBy("node", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
+    meeting = meeting.join(enough.select("node"), "node").select("key", "node")
     # The smallest document around each shared shingle stands for the region.
-    shared = keys.groupBy("key").agg(F.min("node").alias("region"), F.count("*").alias("n")).where("n > 1")
-    shared.select("key", "region").write.parquet(run.path("shared"))
-    members = keys.join(_if_small(spark.read.parquet(run.path("shared"))), "key").select("region", "node").distinct()
-    crowded = members.where("region <> node")
-    members = crowded.union(crowded.select("region", "region")).distinct()
-    members.groupBy("node").agg(F.collect_list("region").alias("regions")).write.parquet(run.path("members"))
+    centers = meeting.groupBy("key").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region <> last")
+    members = meeting.join(centers, "key").select("region", "node").distinct()
+    members.write.parquet(run.path("members"))
     members = spark.read.parquet(run.path("members"))
-    owners = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    owners.join(members, "node").select("doc_id", "node", "regions").write.parquet(run.path("wanted"))
-    wanted = _if_small(spark.read.parquet(run.path("wanted")))
+    signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node").write.parquet(run.path("owners"))
+    owners = spark.read.parquet(run.path("owners"))
 
     def gather(batches):
         for batch in batches:
@@ -350,10 +372,16 @@ def jaccard_components(
                 ["regions", "node", "ids"],
             )
 
-    sets = docs.join(wanted, "doc_id").select("text", "node", "regions")
-    sets = sets.mapInArrow(gather, "regions array<long>, node long, ids binary").dropDuplicates(["node"])
-    sets.select(F.explode("regions").alias("region"), "node", "ids").write.parquet(run.path("regions"))
-    links = _link_regions(spark.read.parquet(run.path("regions")), percent, leaf, run)
+    def with_sets(part: DataFrame) -> DataFrame:
+        """Hash the texts of the regions' documents again, rather than keep every document's set."""
+        wanted = part.groupBy("node").agg(F.collect_list("region").alias("regions")).join(owners, "node")
+        wanted = F.broadcast(wanted) if few else wanted
+        sets = docs.join(wanted, "doc_id").select("text", "node", "regions")
+        sets = sets.mapInArrow(gather, "regions array<long>, node long, ids binary")
+        return sets.select(F.explode("regions").alias("region"), "node", "ids")
+
+    few = members.count() <= BROADCAST_ROWS
+    links = _link_regions(members, with_sets, percent, leaf, run)
     components = connected_components(links)
     placed = signed.drop("keys").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

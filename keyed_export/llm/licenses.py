@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_export.llm.shingles import byte_table, combine, words_of
+from keyed_export.llm.shingles import byte_table, combine, slices, words_of
 from keyed_export.session import ship_package
 
 #: Standard short notices by licence family.
@@ -141,6 +141,10 @@ def train_model(ordinary: list[str], seed: int = 11) -> LicenceModel:
 
 def find_notices(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     """Licence notices of every text: ``line`` (from 0), ``family``, ``probability`` and ``confirmed``."""
+    return [found for part in slices(texts) for found in _find_in_slice(part, model)]
+
+
+def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     hashes, owners = _ngrams(texts)
     at = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
     known = model.features[at] == hashes

@@ -7,6 +7,7 @@ handled in a Python loop.  Hashes are the same on every machine and run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,6 +77,16 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
+def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+    """Cut a string column into runs of rows of some ``size`` bytes, to bound the memory that hashing takes."""
+    _, offsets = _bytes_of(column)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        yield column.slice(first, last - first)
+        first = last
+
+
 def _hash_slab(raw: np.ndarray, separators: np.ndarray, lines: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of each word, or stripped line, in at most SLAB_BYTES bytes."""
     inside = np.zeros(len(raw) + 2, dtype=np.int8)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from keyed_export.llm.shingles import byte_table, combine, word_hash, words_of
+from keyed_export.llm.shingles import byte_table, combine, slices, word_hash, words_of
 from keyed_export.session import ship_package
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -123,6 +123,11 @@ def lexicon(learned: dict[int, float] | None = None) -> Lexicon:
 
 def score_texts(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Score from 0 to 1 and number of matched clauses of every text."""
+    parts = [_score_slice(part, terms) for part in slices(texts)] or [(np.zeros(0), np.zeros(0, np.int32))]
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+
+def _score_slice(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(texts, _SEPARATORS, _CLAUSE_ENDS)
     at = np.searchsorted(terms.hashes, words.hashes)
     at[at == len(terms.hashes)] = 0
