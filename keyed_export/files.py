@@ -11,6 +11,7 @@ import os
 from urllib.parse import urlparse
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 #: Bytes copied per read while assembling a file.
 COPY_BUFFER = 8 * 1024 * 1024
@@ -52,10 +53,24 @@ def remove_tree(uri: str) -> None:
         fs.delete_dir(path)
 
 
-def ensure_folder(uri: str) -> None:
-    """Create a folder and its parents if needed."""
-    fs, path = resolve(uri)
-    fs.create_dir(path, recursive=True)
+def qualify(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as Spark itself would resolve it.
+
+    A path without a scheme belongs to the session's default file system,
+    and a mounted one to the file system behind the mount.  Tasks must get
+    the full URI, because they cannot see these settings.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    named = hadoop.Path(path)
+    fs = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full = fs.makeQualified(named)
+    if fs.getScheme() != "viewfs":
+        return full.toString()
+    known, rest = full, ""
+    while not fs.exists(known):
+        rest = "/" + known.getName() + rest
+        known = known.getParent()
+    return fs.resolvePath(known).toString().rstrip("/") + rest
 
 
 def move_into_place(source: str, target: str) -> None:

@@ -100,21 +100,16 @@ def triple_delta(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def expand_rows(counted: DataFrame, count: str, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
     """One row per unit of ``count``: the triple repeated that many times.
 
-    Counts up to ``max_repeats`` expand where they are.  Larger counts are
-    cut into pieces of at most ``max_repeats`` that are spread over tasks by
-    piece number before they expand, so one heavily repeated triple is
+    Every count is cut into pieces of at most ``max_repeats``, which are dealt
+    over the tasks before they expand, so one heavily repeated triple is
     generated by many tasks and no array exceeds ``max_repeats``.
     """
     n = F.col(count)
-    small = counted.filter((n > 0) & (n <= max_repeats)).select(*TRIPLE, n.alias("_k"))
-    pieces = counted.filter(n > max_repeats).select(
-        *TRIPLE, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / max_repeats).cast("bigint"))).alias("_p")
-    )
-    large = pieces.repartition(*TRIPLE, "_p").select(
-        *TRIPLE, F.least(F.lit(max_repeats).cast("bigint"), F.col("_n") - F.col("_p") * max_repeats).alias("_k")
-    )
-    sized = small.unionByName(large)
-    return sized.select(*TRIPLE, F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i")).drop("_i")
+    last = F.floor((n - 1) / max_repeats).cast("bigint")
+    pieces = counted.filter(n > 0).select(*TRIPLE, n.alias("_n"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("_p"))
+    size = F.least(F.lit(max_repeats).cast("bigint"), F.col("_n") - F.col("_p") * max_repeats)
+    dealt = pieces.select(*TRIPLE, size.alias("_k"), "_p").repartition(*TRIPLE, "_p")
+    return dealt.select(*TRIPLE, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_k"))).alias("_i")).drop("_i")
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from keyed_export.operators.changes import TRIPLE, triple_delta
 from keyed_export.operators.grouping import DEPARTMENT, DIVISION, GROUP, VALUE, group_stats, value_counts
 from keyed_export.operators.validation import export_rows
 from keyed_export.session import RunFolder
-from keyed_export.files import join
+from keyed_export.files import join, qualify
 from keyed_export.sinks.keyed_files import write_file_per_key
 
 #: Most copies of one code rendered by a single fragment row.  Range
@@ -136,7 +136,7 @@ def export_counts(
     changes re-exports the groups it touched.
     """
     spark = counts.sparkSession
-    date = resolve_run_date(run_date)
+    date, dest = resolve_run_date(run_date), qualify(spark, dest)
     run = RunFolder(spark, "export", work_root)
     try:
         counts_path = run.path("counts")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyed_export.operators.destination import EXPORT_FILE_PATTERN
 
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _same_integer(field: Column, name_part: Column) -> Column:
@@ -44,7 +44,7 @@ def parse_export_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_pos"),
-            F.regexp_replace("value", "\n$", "").alias("_field"),
+            F.regexp_replace("value", r"\n\z", "").alias("_field"),
         )
         .filter(F.col("file_name").rlike(EXPORT_FILE_PATTERN))
     )
@@ -68,12 +68,13 @@ def parse_export_folder(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit(True))
     )
     code = F.col("_field").try_cast("bigint")
-    checked = F.when(F.col("_field").rlike(_INTEGER) & code.isNotNull(), code).otherwise(
+    # Part of the filter, so that it also runs when the value column is not used.
+    is_integer = F.when(F.col("_field").rlike(_INTEGER) & code.isNotNull(), F.lit(True)).otherwise(
         _fail(F.col("file_name"), "holds a field that is not an integer")
     )
-    return headed.filter(is_value).select(
+    return headed.filter(F.when(is_value, is_integer).otherwise(F.lit(False))).select(
         "file_name",
         F.col("_a").try_cast("bigint").alias("LocNbr"),
         F.col("_b").try_cast("bigint").alias("DeptNbr"),
-        checked.alias("SkuUpcNbr"),
+        code.alias("SkuUpcNbr"),
     )

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from keyed_export.files import join, remove_tree
+from keyed_export.files import join, qualify, remove_tree
 
 
 def shared_work_root(spark: SparkSession) -> str:
@@ -44,7 +44,7 @@ class RunFolder:
 
     def __init__(self, spark: SparkSession, purpose: str, root: str | None = None) -> None:
         base = root if root is not None else shared_work_root(spark)
-        self.uri = join(base, f"keyed-export/{purpose}-{uuid.uuid4().hex}")
+        self.uri = join(qualify(spark, base), f"keyed-export/{purpose}-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
         return join(self.uri, name)
@@ -80,7 +80,7 @@ def ship_package(spark: SparkSession, root: str | None = None) -> None:
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in sorted(package_dir.rglob("*.py")):
             archive.write(source, source.relative_to(package_dir.parent).as_posix())
-    target = join(root if root is not None else shared_work_root(spark), f"keyed-export/package-{uuid.uuid4().hex}.zip")
+    target = join(qualify(spark, root if root is not None else shared_work_root(spark)), f"keyed-export/package-{uuid.uuid4().hex}.zip")
     fs, path = resolve(target)
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:

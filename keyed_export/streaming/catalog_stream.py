@@ -13,11 +13,11 @@ The change feed is read with Structured Streaming.  Two queries run on it:
 
 For every micro-batch of decisions, :class:`CatalogStream` merges the
 touched triples into the catalog's per-triple counts, which live in the
-state folder partitioned by a hash bucket of the group, rewrites only the
-touched buckets (a dynamic partition overwrite of merged buckets staged
-under the batch id, which cuts the lineage), and re-exports only the
-touched groups.  A decision sets a triple's count outright, so a batch
-replayed after a failure gives the same counts and rewrites the same files.
+state folder divided into hash buckets of the group, and re-exports only the
+touched groups.  Nothing is overwritten: the merged buckets go to new
+folders, and a small commit file that names every bucket's current folder
+puts them in force at once.  A batch repeated after a stop starts from the
+commit before it, so it ends with the same counts and files.
 The snapshot itself is exported once, before the counts exist.
 
 Groups emptied by deletes have no line to write; their file from an earlier
@@ -26,12 +26,16 @@ batch is left in place, as a rerun leaves files of vanished groups.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
+
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyed_export.files import join, resolve
+from keyed_export.files import join, move_into_place, qualify, remove_tree, resolve
 from keyed_export.functions.dates import resolve_run_date
 from keyed_export.operators.changes import TRIPLE, unusable_reason, usable_changes
 from keyed_export.operators.destination import export_files, list_destination
@@ -39,8 +43,9 @@ from keyed_export.operators.grouping import GROUP, value_counts
 from keyed_export.operators.validation import export_rows
 from keyed_export.plans.export import export_counts
 
-#: Hash buckets of the group key that the catalog state is partitioned by.
-DEFAULT_BUCKETS = 64
+#: Triples per state bucket that the number of buckets aims at, and the least number.
+BUCKET_ROWS = 1_000_000
+MIN_BUCKETS = 64
 
 
 def group_bucket(buckets: int) -> F.Column:
@@ -52,9 +57,11 @@ class CatalogStream:
     """The state folder of one streaming export: catalog counts, quarantine and checkpoints.
 
     ``state`` must be a folder every executor can reach.  It holds
-    ``catalog`` (per-triple counts partitioned by ``bucket``, a hash of the
-    group), ``merged/<batch>`` (each batch's rewritten buckets),
-    ``quarantine`` and the two streaming checkpoints.
+    ``catalog`` (per-triple counts, one folder per version and ``bucket``, a
+    hash of the group), ``commits`` (which folder each bucket is in, after
+    the snapshot and after every batch), ``quarantine`` and the two streaming
+    checkpoints.  ``buckets`` defaults to a number that follows the size of
+    the snapshot; it is fixed when the snapshot is exported.
     """
 
     def __init__(
@@ -64,81 +71,107 @@ class CatalogStream:
         dest: str,
         run_date: str | None,
         state: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.snapshot = snapshot
-        self.dest = dest
+        self.dest = qualify(spark, dest)
         self.run_date = resolve_run_date(run_date)
-        self.state = state
+        self.state = qualify(spark, state)
         self.buckets = buckets
-
-    @property
-    def _catalog_path(self) -> str:
-        return join(self.state, "catalog")
-
-    def _has_catalog(self) -> bool:
-        fs, root = resolve(self._catalog_path)
-        return fs.get_file_info(f"{root}/_SUCCESS").type == pafs.FileType.File
+        self._made: set[str] = set()
+
+    def _commits(self) -> list[int]:
+        """Numbers of the commits so far: 0 for the snapshot, then one more than the batch id."""
+        fs, root = resolve(join(self.state, "commits"))
+        files = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+        return sorted(int(f.base_name[:-5]) for f in files if f.base_name[:-5].isdigit())
+
+    def _committed(self, number: int) -> dict:
+        fs, path = resolve(join(self.state, f"commits/{number:012d}.json"))
+        with fs.open_input_stream(path) as stream:
+            return json.loads(stream.read())
+
+    def _commit(self, number: int, buckets: int, folders: dict[str, str]) -> None:
+        """Put the named folders in force; the file appears whole or not at all."""
+        target = join(self.state, f"commits/{number:012d}.json")
+        draft = join(self.state, f"drafts/{uuid.uuid4().hex}")
+        fs, path = resolve(draft)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path) as stream:
+            stream.write(json.dumps({"buckets": buckets, "folders": folders}).encode())
+        move_into_place(draft, target)
+
+    def _write_version(self, counts: DataFrame, number: int) -> dict[str, str]:
+        """Write counts with a ``bucket`` column to a new folder; return each bucket's folder."""
+        version = f"catalog/{number:012d}-{uuid.uuid4().hex}"
+        counts.write.partitionBy("bucket").parquet(join(self.state, version))
+        fs, root = resolve(join(self.state, version))
+        names = [f.base_name for f in fs.get_file_info(pafs.FileSelector(root)) if f.base_name.startswith("bucket=")]
+        folders = {name.partition("=")[2]: f"{version}/{name}" for name in names}
+        self._made.update(folders.values())
+        return folders
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        """Counts in the given bucket folders alone."""
+        schema = "LocNbr long, DeptNbr long, SkuUpcNbr long, copies long"
+        paths = [join(self.state, folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def ensure_snapshot(self) -> None:
         """Export the snapshot and record its counts, unless already done.
 
-        The export runs first and the counts are written after it, so a
+        The export runs first and the counts are committed after it, so a
         stop in between repeats the (idempotent) export on restart.
         """
-        if self._has_catalog():
+        if self._commits():
             return
         counts = value_counts(export_rows(self.snapshot))
-        export_counts(counts, self.dest, self.run_date)
-        counts.withColumn("bucket", group_bucket(self.buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-            self._catalog_path
-        )
+        manifest = export_counts(counts, self.dest, self.run_date)
+        triples = manifest.agg(F.sum("n_distinct")).first()[0] or 0
+        buckets = self.buckets or max(MIN_BUCKETS, -(-triples // BUCKET_ROWS))
+        self._commit(0, buckets, self._write_version(counts.withColumn("bucket", group_bucket(buckets)), 0))
 
     def apply_batch(self, decisions: DataFrame, batch_id: int) -> None:
         """Merge one batch of latest decisions and re-export the groups it touched.
 
-        Only the buckets holding touched groups are read and rewritten.  The
-        merged buckets are first written under ``merged/<batch>``, then put
-        in place by a dynamic partition overwrite, which replaces exactly
-        those buckets.  Triples deleted to zero stay in the state with count
-        0, so a touched bucket always has rows to replace it.  Decisions set
-        a triple's count outright, so a batch replayed over partly replaced
-        buckets gives the same result.
+        Only the buckets holding touched groups are read and rewritten; their
+        numbers are collected, at most one per bucket.
         """
+        before = self._committed(max(n for n in self._commits() if n <= batch_id))
         decisions = decisions.select(*TRIPLE, F.col("latest.op").alias("op")).withColumn(
-            "bucket", group_bucket(self.buckets)
+            "bucket", group_bucket(before["buckets"])
         )
         decisions = decisions.persist()
         try:
-            if decisions.isEmpty():
+            touched = {str(row[0]) for row in decisions.select("bucket").distinct().collect()}
+            if not touched:
                 return
-            touched_buckets = decisions.select("bucket").distinct()
-            base = self.spark.read.parquet(self._catalog_path).join(touched_buckets, "bucket", "left_semi")
-            merged = base.join(decisions, ["bucket", *TRIPLE], "full_outer")
+            folders = before["folders"]
+            base = self._read(folders[b] for b in sorted(touched) if b in folders)
+            merged = base.join(decisions.drop("bucket"), list(TRIPLE), "full_outer")
             copies = (
                 F.when(F.col("op").isNull(), F.col("copies")).when(F.col("op") == "I", F.lit(1)).otherwise(F.lit(0))
             )
-            staged = join(self.state, f"merged/{batch_id:012d}")
-            merged.select(*TRIPLE, copies.cast("bigint").alias("copies"), "bucket").write.mode("overwrite").parquet(staged)
-            rewritten = self.spark.read.parquet(staged)
-            (
-                rewritten.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self._catalog_path)
-            )
-            touched = decisions.select(*GROUP).distinct()
-            current = rewritten.filter(F.col("copies") > 0).join(touched, list(GROUP), "left_semi").drop("bucket")
-            export_counts(current, self.dest, self.run_date)
+            counts = merged.select(*TRIPLE, copies.cast("bigint").alias("copies")).filter(F.col("copies") > 0)
+            written = self._write_version(counts.withColumn("bucket", group_bucket(before["buckets"])), batch_id + 1)
+            kept = {bucket: folder for bucket, folder in folders.items() if bucket not in touched}
+            self._commit(batch_id + 1, before["buckets"], kept | written)
+            groups = decisions.select(*GROUP).distinct()
+            export_counts(self._read(written.values()).join(groups, list(GROUP), "left_semi"), self.dest, self.run_date)
         finally:
             decisions.unpersist()
+        # A repeat of this batch reads the folders of the commit before it; older ones are done with.
+        for folder in self._made - set((kept | written).values()) - set(folders.values()):
+            remove_tree(join(self.state, folder))
+            self._made.discard(folder)
 
     def current_catalog(self) -> DataFrame:
         """The current per-triple counts: ``LocNbr, DeptNbr, SkuUpcNbr, copies``."""
-        if not self._has_catalog():
+        commits = self._commits()
+        if not commits:
             raise RuntimeError("the stream has not exported its snapshot yet")
-        return self.spark.read.parquet(self._catalog_path).filter(F.col("copies") > 0).drop("bucket")
+        return self._read(self._committed(commits[-1])["folders"].values())
 
     def emptied_groups(self) -> DataFrame:
         """Files the stream left for groups that no longer have rows: ``LocNbr, DeptNbr, path``.

@@ -46,3 +46,27 @@ def test_a_field_that_is_not_an_integer_fails(spark, scratch):
     write(scratch, "4_4.csv", b"4,4,5,x1\n")
     with pytest.raises(PySparkException, match="4_4.csv"):
         parse_export_folder(spark, scratch).collect()
+
+
+@pytest.mark.parametrize("content", [b"4,4,5,x1\n", b"4,4,5\r\n"])
+def test_the_field_check_runs_whatever_is_selected(spark, scratch, content):
+    # Deliberately corrupted file, made up for the test.
+    write(scratch, "4_4.csv", content)
+    parsed = parse_export_folder(spark, scratch)
+    with pytest.raises(PySparkException, match="4_4.csv"):
+        parsed.count()
+    with pytest.raises(PySparkException, match="4_4.csv"):
+        parsed.select("LocNbr").collect()
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    usual = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.exports.link./exports", f"file://{scratch}")
+    conf.set("fs.defaultFS", "viewfs://exports/")
+    try:
+        catalog = spark.createDataFrame([(1, 2, 5), (1, 2, 6)], "LocNbr long, DeptNbr long, SkuUpcNbr long")
+        catalog_export(catalog, "/exports/out", "20250102")
+        assert [tuple(r) for r in spark.read.text("/exports/out/20250102").collect()] == [("1,2,5,6",)]
+    finally:
+        conf.set("fs.defaultFS", usual)

@@ -40,6 +40,13 @@ def test_distinct_estimate_is_within_five_percent(spark):
         assert abs(guess - d) <= 0.05 * d
 
 
+def test_distinct_estimate_is_within_five_percent_for_small_groups(spark):
+    groups = spark.range(4000).selectExpr("id AS LocNbr", "explode(sequence(1L, id % 40 + 1)) AS n")
+    rows = groups.selectExpr("LocNbr", "1L AS DeptNbr", "LocNbr * 1000003 + n * 7919 AS SkuUpcNbr")
+    for row in profiling.approx_distinct_codes(rows).collect():
+        assert abs(row["n_distinct_est"] - row["n_rows"]) <= 0.05 * row["n_rows"]
+
+
 def test_size_quantiles_are_within_one_percent_of_rank(spark):
     df = spark.read.parquet(tables("sf0.1") + "/prod_sku.parquet")
     sizes = sorted(Counter((r[0], r[1]) for r in df.select("LocNbr", "DeptNbr").collect()).values())

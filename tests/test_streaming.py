@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from keyed_export.operators.changes import apply_changes
 from keyed_export.plans.export import catalog_export
 from keyed_export.streaming import CatalogStream
@@ -59,3 +61,42 @@ def test_a_bucket_emptied_by_deletes_is_replaced(spark, scratch):
     assert stream.current_catalog().count() == 0
     assert files(os.path.join(dest, "20250102")) == {"7_7.csv": b"7,7,1,2\n"}
     assert [tuple(r) for r in stream.emptied_groups().collect()] == [(7, 7, "20250102/7_7.csv")]
+
+
+def test_a_batch_repeated_after_a_stop_gives_the_same_catalog(spark, scratch):
+    # Made-up catalog and decisions for the test.
+    rows = [(g, 1, code) for g in range(20) for code in range(5)]
+    snapshot = spark.createDataFrame(rows, "LocNbr long, DeptNbr long, SkuUpcNbr long")
+    dest, state = os.path.join(scratch, "dest"), os.path.join(scratch, "state")
+    CatalogStream(spark, snapshot, dest, "20250102", state, buckets=8).ensure_snapshot()
+    batch = spark.createDataFrame(
+        [(3, 1, 99, ("I",)), (4, 1, 0, ("D",))], "LocNbr long, DeptNbr long, SkuUpcNbr long, latest struct<op: string>"
+    )
+    expected = sorted(set(rows) - {(4, 1, 0)} | {(3, 1, 99)})
+    for stop_before_commit in (True, False, False):
+        stream = CatalogStream(spark, snapshot, dest, "20250102", state)
+        if stop_before_commit:
+
+            def stop(*_):
+                raise InterruptedError
+
+            stream._commit = stop
+            with pytest.raises(InterruptedError):
+                stream.apply_batch(batch, 0)
+            assert stream.current_catalog().count() == len(rows)
+        else:
+            stream.apply_batch(batch, 0)
+            assert sorted(tuple(r)[:3] for r in stream.current_catalog().collect()) == expected
+    exported = files(os.path.join(dest, "20250102"))
+    assert exported["3_1.csv"] == b"3,1,0,1,2,3,4,99\n" and exported["4_1.csv"] == b"4,1,1,2,3,4\n"
+
+
+def test_a_batch_reads_and_rewrites_only_touched_buckets(spark, scratch):
+    snapshot = spark.createDataFrame([(g, 1, 5) for g in range(40)], "LocNbr long, DeptNbr long, SkuUpcNbr long")
+    stream = CatalogStream(spark, snapshot, os.path.join(scratch, "d"), "20250102", os.path.join(scratch, "s"), buckets=8)
+    stream.ensure_snapshot()
+    before = stream._committed(0)["folders"]
+    one = spark.createDataFrame([(3, 1, 6, ("I",))], "LocNbr long, DeptNbr long, SkuUpcNbr long, latest struct<op: string>")
+    stream.apply_batch(one, 0)
+    after = stream._committed(1)["folders"]
+    assert len(before) > 1 and sum(before[b] != after[b] for b in before) == 1
