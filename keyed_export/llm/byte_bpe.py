@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,20 +62,20 @@ class ByteBpe:
         self._words = tiktoken.Encoding("split", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text; text that looks like a special token is ordinary text."""
-        ids: list[int] = []
+        ids = [np.zeros(0, np.uint32)]
         for chunk in safe_chunks(text):
             at = 0
             for run in _LONG_SPACES.finditer(chunk) if len(chunk) >= LONG_RUN else ():
                 # The pattern leaves a run's last white space to what follows it.
                 end = run.end() - (run.end() < len(chunk))
                 if run.start() > at:
-                    ids += self._words.encode_ordinary(chunk[at : run.start()])
-                ids += self._whole.encode_ordinary(chunk[run.start() : end])
+                    ids.append(self._words.encode_to_numpy(chunk[at : run.start()], disallowed_special=()))
+                ids.append(self._whole.encode_to_numpy(chunk[run.start() : end], disallowed_special=()))
                 at = end
-            ids += self._words.encode_ordinary(chunk[at:] if at else chunk)
-        return ids
+            ids.append(self._words.encode_to_numpy(chunk[at:] if at else chunk, disallowed_special=()))
+        return np.concatenate(ids).astype(np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The exact bytes that the ids stand for; they need not be valid UTF-8."""
@@ -105,7 +106,9 @@ def byte_bpe_functions(
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks)
-        return pa.array([coder.encode(t.as_py() or "") for t in texts], type=pa.list_(pa.int32()))
+        found = [coder.encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

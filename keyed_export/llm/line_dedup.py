@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_export.llm.shingles import lines_of, slices
+from keyed_export.llm.shingles import batch_slices, lines_of
 from keyed_export.session import RunFolder, ship_package
 
 #: Shorter lines are never dropped.
@@ -53,13 +53,6 @@ def _shared_lines(batches):
         yield pa.RecordBatch.from_pydict({k: pa.array([v], types.get(k, pa.int64())) for k, v in values.items()})
 
 
-def _slices(batch: pa.RecordBatch):
-    at = 0
-    for part in slices(batch.column("text")):
-        yield batch.slice(at, len(part))
-        at += len(part)
-
-
 def keep_bitmaps(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """Compressed bitmap of kept lines for every document that loses one.
 
@@ -75,7 +68,7 @@ def keep_bitmaps(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_
     run = RunFolder(spark, "lines")
 
     def hash_lines(batches):
-        for batch in (part for whole in batches for part in _slices(whole)):
+        for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             lines = lines_of(batch.column("text"))
             long = np.flatnonzero(lines.lengths >= min_chars)
             owners = pa.array(lines.texts[long])

@@ -87,6 +87,14 @@ def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
         first = last
 
 
+def batch_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch as ``slices`` cuts its column ``text``."""
+    at = 0
+    for part in slices(batch.column(text)):
+        yield batch.slice(at, len(part))
+        at += len(part)
+
+
 def _hash_slab(raw: np.ndarray, separators: np.ndarray, lines: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of each word, or stripped line, in at most SLAB_BYTES bytes."""
     inside = np.zeros(len(raw) + 2, dtype=np.int8)
@@ -186,11 +194,6 @@ def lines_of(column: pa.Array) -> Words:
     return words_of(column, SPACE, _NEWLINE, lines=True)
 
 
-def word_hash(word: str, separators: np.ndarray = SPACE) -> int:
-    """The hash that ``words_of`` gives to one word."""
-    return int(words_of(pa.array([word]), separators).hashes[0])
-
-
 def combine(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every run of ``size`` words inside one text.
 

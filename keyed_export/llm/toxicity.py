@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from keyed_export.llm.shingles import byte_table, combine, slices, word_hash, words_of
+from keyed_export.llm.shingles import batch_slices, byte_table, combine, slices, words_of
 from keyed_export.session import ship_package
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -163,7 +163,7 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
     """
 
     def count_words(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             words = words_of(batch.column("text"), _SEPARATORS)
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             pairs = np.unique(np.rec.fromarrays([words.hashes, words.texts], names="word,text"))
@@ -220,12 +220,18 @@ def fitted_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
 @F.arrow_udf(LongType())
 def _family(texts: pa.Array) -> pa.Array:
     """The least hash of a text's four-word runs, which near copies mostly share."""
-    hashes, _, owners = combine(words_of(texts), 4)
+    return pa.array(np.concatenate([_least_runs(part) for part in slices(texts)] or [np.zeros(0, np.int64)]))
+
+
+def _least_runs(texts: pa.Array) -> np.ndarray:
+    words = words_of(texts)
     least = np.full(len(texts), np.iinfo(np.uint64).max, dtype=np.uint64)
+    # Texts too short for a run go by their least word.
+    np.minimum.at(least, words.texts, words.hashes)
+    hashes, _, owners = combine(words, 4)
+    least[owners] = np.iinfo(np.uint64).max
     np.minimum.at(least, owners, hashes)
-    alone = np.setdiff1d(np.arange(len(texts)), owners)
-    least[alone] = [word_hash(f"{texts[int(i)].as_py()}".replace(" ", "_") or "_") for i in alone]
-    return pa.array(least.view(np.int64))
+    return least.view(np.int64)
 
 
 def held_out(doc_id: Column) -> Column:
