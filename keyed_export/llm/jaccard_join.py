@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyed_export.llm.components import connected_components
-from keyed_export.llm.shingles import combine, mix, slices, words_of
+from keyed_export.llm.shingles import batch_slices, combine, mix, slices, words_of
 from keyed_export.session import RunFolder, ship_package
 
 SHINGLE_WORDS = 4
@@ -292,7 +292,7 @@ def _common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     """Shingles that many sampled documents have near the start of their order."""
 
     def first_shingles(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), size)
             ids = np.concatenate([s[: 2 * _prefix(len(s), percent)] for s in sets] or [np.zeros(0, np.uint64)])
             yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64))], ["id"])
@@ -325,7 +325,7 @@ def jaccard_components(
     common = spark.sparkContext.broadcast(_common_shingles(docs, size, percent))
 
     def sign(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), size, common.value)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -360,7 +360,7 @@ def jaccard_components(
     owners = spark.read.parquet(run.path("owners"))
 
     def gather(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), size, common.value)
             right = [k for k, node in enumerate(batch.column("node").to_pylist()) if _node(sets[k]) == node]
             yield pa.RecordBatch.from_arrays(
