@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyed_export.session import ship_package
+from keyed_export.llm.workers import prepare_workers
 
 #: How a text is split before merging bytes; no match holds white space after its first character,
 #: unless it is white space only.
@@ -99,7 +99,7 @@ def byte_bpe_functions(
 
     A null or empty text has no tokens; null ids decode to no bytes.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     table = read_ranks(rank_file)
     ranks = spark.sparkContext.broadcast({"key": hash(frozenset(table.items())), "ranks": table})
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from keyed_export.llm.components import connected_components
 from keyed_export.llm.shingles import batch_slices, combine, mix, slices, words_of
-from keyed_export.session import RunFolder, ship_package
+from keyed_export.llm.workers import prepare_workers
+from keyed_export.session import RunFolder
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
@@ -33,7 +34,7 @@ LEAF = 1_000
 PIVOTS, MAX_DEPTH = 4, 4
 #: Near documents share this many shingles at the start of their order, or one in SHARE of all if that is more.
 #: A document with fewer has no near one.  Higher values look at more shingles and at fewer whole documents.
-SHARED, SHARE = 6, 16
+SHARED, SHARE = 6, 32
 #: One document in SAMPLE tells which shingles are common, at most MAX_COMMON of them.
 #: They are looked at last; this changes the order of work and never the result.
 SAMPLE, MAX_COMMON = 32, 1 << 20
@@ -319,7 +320,7 @@ def jaccard_components(
     is linked like any other row but never names a component it shares.
     """
     spark = df.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     run = RunFolder(spark, "jaccard-join")
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     common = spark.sparkContext.broadcast(_common_shingles(docs, size, percent))
@@ -345,17 +346,25 @@ def jaccard_components(
     meeting = keys.join(spark.read.parquet(run.path("shared")), "key").distinct()
     meeting.write.parquet(run.path("meeting"))
     meeting = spark.read.parquet(run.path("meeting"))
+    run.remove("shared")
+    # Without the keys, which take most of its room and are done with.
+    signed.drop("keys").write.parquet(run.path("nodes"))
+    signed = spark.read.parquet(run.path("nodes"))
+    run.remove("signed")
     # A near set may be smaller and so have to share less.
     least = F.floor(F.col("n_shingles") * (percent / 100))
     must = F.greatest(F.floor(least * (percent / 100)), F.lit(1))
     needed = F.least(must, F.greatest(F.lit(SHARED), F.floor(least / SHARE)))
     enough = meeting.groupBy("node", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
-    meeting = meeting.join(enough.select("node"), "node").select("key", "node")
+    meeting.join(enough.select("node"), "node").select("key", "node").write.parquet(run.path("close"))
+    close = spark.read.parquet(run.path("close"))
+    run.remove("meeting")
     # The smallest document around each shared shingle stands for the region.
-    centers = meeting.groupBy("key").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region <> last")
-    members = meeting.join(centers, "key").select("region", "node").distinct()
+    centers = close.groupBy("key").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region <> last")
+    members = close.join(centers, "key").select("region", "node").distinct()
     members.write.parquet(run.path("members"))
     members = spark.read.parquet(run.path("members"))
+    run.remove("close")
     signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node").write.parquet(run.path("owners"))
     owners = spark.read.parquet(run.path("owners"))
 
@@ -383,7 +392,7 @@ def jaccard_components(
     few = members.count() <= BROADCAST_ROWS
     links = _link_regions(members, with_sets, percent, leaf, run)
     components = connected_components(links)
-    placed = signed.drop("keys").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = signed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(names, "component", "left")
     alone = F.col("n_shingles") == 0

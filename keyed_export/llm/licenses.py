@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyed_export.llm.shingles import byte_table, combine, slices, words_of
-from keyed_export.session import ship_package
+from keyed_export.llm.workers import prepare_workers
 
 #: Standard short notices by licence family.
 NOTICES = {
@@ -173,7 +173,7 @@ def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
 
 def with_licences(df: DataFrame, model: LicenceModel, text: str = "text", name: str = "notices") -> DataFrame:
     """Add the licence notices of each text; a null or empty text has none."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
     fields = [("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("confirmed", pa.bool_())]
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyed_export.llm.shingles import batch_slices, lines_of
-from keyed_export.session import RunFolder, ship_package
+from keyed_export.llm.workers import prepare_workers
+from keyed_export.session import RunFolder
 
 #: Shorter lines are never dropped.
 MIN_CHARS = 10
@@ -64,7 +65,7 @@ def keep_bitmaps(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_
     bitmap's end are kept.
     """
     spark = df.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     run = RunFolder(spark, "lines")
 
     def hash_lines(batches):
@@ -126,9 +127,10 @@ def drop_repeated_lines(
 
     @F.arrow_udf("text string, dropped int")
     def apply(texts: pa.Array, keeps: pa.Array) -> pa.Array:
-        kept_texts, counts = texts.to_pylist() if keeps.null_count < len(keeps) else texts, np.zeros(len(texts), np.int32)
+        kept_texts: list[str | None] = [None] * len(texts)
+        counts = np.zeros(len(texts), np.int32)
         for row in np.flatnonzero(keeps.is_valid().to_numpy(zero_copy_only=False)).tolist():
-            lines = kept_texts[row].split("\n")
+            lines = texts[row].as_py().split("\n")
             bits = np.unpackbits(np.frombuffer(zlib.decompress(keeps[row].as_py()), np.uint8))[: len(lines)]
             gone = set(np.flatnonzero(bits == 0).tolist())
             kept_texts[row] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
@@ -137,12 +139,14 @@ def drop_repeated_lines(
 
     keyed = df.withColumn("_doc", F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))).withColumn("_body", F.xxhash64(text))
     maps = maps.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("keep").alias("_keep"))
-    applied = keyed.join(maps, ["_doc", "_body"], "left").withColumn("_kept", apply(F.col(text), "_keep"))
+    # Only texts that lose a line go through Python.
+    changed = F.when(F.col("_keep").isNotNull(), F.col(text))
+    applied = keyed.join(maps, ["_doc", "_body"], "left").withColumn("_kept", apply(changed, "_keep"))
     n_lines = F.coalesce(F.regexp_count(text, F.lit("\n")), F.lit(0)) + 1
     return (
         applied.withColumn("n_lines", n_lines.cast("long"))
         .withColumn("n_dropped", F.col("_kept.dropped").cast("long"))
-        .withColumn(text, F.col("_kept.text"))
+        .withColumn(text, F.coalesce("_kept.text", text))
         .drop("_doc", "_body", "_keep", "_kept")
     )
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from keyed_export.llm.shingles import batch_slices, byte_table, combine, slices, words_of
-from keyed_export.session import ship_package
+from keyed_export.llm.workers import prepare_workers
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
@@ -205,7 +205,7 @@ def fitted_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:
     Rows whose ``crc32(doc_id) mod 3`` is 1 are held out and never learned
     from.  A document labelled twice counts as toxic if any label says so.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     usable = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     share = min(1.0, FIT_DOCUMENTS / max(1, usable.count()))
@@ -244,7 +244,7 @@ def with_toxicity(df: DataFrame, terms: Lexicon, text: str = "text", name: str =
 
     A null or empty text gets the score of a document without any match.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(terms)
 
     @F.arrow_udf("score double, clauses int")
