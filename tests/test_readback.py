@@ -70,3 +70,26 @@ def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, scratch):
         assert [tuple(r) for r in spark.read.text("/exports/out/20250102").collect()] == [("1,2,5,6",)]
     finally:
         conf.set("fs.defaultFS", usual)
+
+
+@pytest.mark.parametrize("content", [b"1\n", b"1", b"1,", b"1,\n"])
+def test_a_file_without_a_whole_header_fails(spark, scratch, content):
+    # Deliberately corrupted file, made up for the test.
+    write(scratch, "1_2.csv", content)
+    with pytest.raises(PySparkException, match="1_2.csv"):
+        parse_export_folder(spark, scratch).count()
+
+
+def test_values_are_parsed_where_they_are_read(spark, scratch):
+    values = list(range(50_000))
+    write(scratch, "1_2.csv", ("1,2," + ",".join(map(str, values)) + "\n").encode())
+    write(scratch, "3_4.csv", b"3,4,5\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        parsed = parse_export_folder(spark, scratch)
+        assert "Exchange" not in parsed._jdf.queryExecution().executedPlan().toString()
+        assert parsed.rdd.getNumPartitions() > 5
+        assert sorted(r["SkuUpcNbr"] for r in parsed.collect()) == sorted([*values, 5])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
