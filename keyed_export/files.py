@@ -8,6 +8,7 @@ Spark driver and inside Python tasks on executors.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import pyarrow.fs as pafs
@@ -19,6 +20,12 @@ COPY_BUFFER = 8 * 1024 * 1024
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+@lru_cache(maxsize=256)
+def _remote_folder(uri: str) -> tuple[pafs.FileSystem, str]:
+    """A folder's file system and plain path; the client is reused for every file in it."""
+    return pafs.FileSystem.from_uri(uri)
+
+
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     """Return the file system and the plain path of a Spark-style path or URI."""
     parsed = urlparse(uri)
@@ -27,7 +34,11 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
     scheme = _HADOOP_SCHEMES.get(parsed.scheme, parsed.scheme)
     if scheme == "file":
         return pafs.LocalFileSystem(), parsed.path
-    return pafs.FileSystem.from_uri(scheme + uri[len(parsed.scheme) :])
+    folder, _, name = (scheme + uri[len(parsed.scheme) :]).rstrip("/").rpartition("/")
+    if not parsed.path.strip("/"):
+        return _remote_folder(f"{folder}/{name}")
+    fs, path = _remote_folder(folder)
+    return fs, join(path, name)
 
 
 #: File system kinds whose uploads become visible only when complete, so a

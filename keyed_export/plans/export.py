@@ -18,8 +18,8 @@ Plan, for a catalog of any size and skew:
   very many copies is cut into pieces of at most ``max_repeats`` copies) go
   to :func:`~keyed_export.sinks.keyed_files.write_file_per_key`, which
   range-splits hot groups across tasks and assembles each file in order.
-* Per-group numbers (values, distinct codes, file size) come from the counts.
-  They are joined with what was published and written to the run folder as
+* Per-group numbers (values, distinct codes, file size) come from the counts,
+  once; they give the headers and the manifest.  They are joined with what was published and written to the run folder as
   the manifest; the write fails unless every group got a file of exactly
   the predicted size.
 """
@@ -142,13 +142,16 @@ def export_counts(
         counts_path = run.path("counts")
         counts.filter(F.col("copies") > 0).write.mode("errorifexists").parquet(counts_path)
         counts = spark.read.parquet(counts_path)
-        published = write_group_files(counts, join(dest, date), run, max_repeats)
+        group_stats(counts).write.mode("errorifexists").parquet(run.path("groups"))
+        groups = spark.read.parquet(run.path("groups"))
+        published = write_group_files(counts, join(dest, date), run, max_repeats, groups)
         manifest_path = run.path("manifest")
-        checked_manifest(group_stats(counts), published, date).write.mode("errorifexists").parquet(manifest_path)
+        checked_manifest(groups, published, date).write.mode("errorifexists").parquet(manifest_path)
     except Exception:
         run.remove()
         raise
     run.remove("counts")
+    run.remove("groups")
     return spark.read.parquet(manifest_path)
 
 
