@@ -394,7 +394,9 @@ def jaccard_components(
     components = connected_components(links)
     placed = signed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(names, "component", "left")
+    # Read back, so that the join may split the rows of a large component over tasks.
+    names.write.parquet(run.path("names"))
+    named = placed.join(spark.read.parquet(run.path("names")), "component", "left")
     alone = F.col("n_shingles") == 0
     return named.select(
         F.col("doc_id").alias(doc_id),
