@@ -25,6 +25,9 @@ from keyed_export.llm.line_dedup import drop_repeated_lines
 from keyed_export.llm.toxicity import THRESHOLD, fitted_lexicon, with_toxicity
 from keyed_export.session import RunFolder
 
+#: Near duplicates share this percentage of their runs of so many words.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents below the toxicity threshold; term weights come from ``labels``."""
@@ -48,7 +51,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) ->
 
     Rows that repeat both id and text are one document.
     """
-    others = jaccard_components(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    others = jaccard_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT).where("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyed_export.llm import byte_bpe, chat_format, decontamination, jaccard_join, licenses, line_dedup, line_quality
 from keyed_export.llm import sharding, shingles, toxicity, url_filter
 
@@ -74,6 +75,14 @@ def test_jaccard_components_match_all_pairs(documents, leaf):
     assert Counter(tuple(r) for r in got) == expected
 
 
+def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
+    base = prose(4, 96)
+    near = [*base[:30], "changed", *base[31:60], "changed", *base[61:]]  # 0.80 on five words, 0.84 on four
+    rows = [(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(prose(5, 96)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_tokens_round_trip_and_match_the_library(spark, documents):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     coder = byte_bpe.ByteBpe(ranks)
