@@ -323,6 +323,8 @@ def jaccard_components(
     prepare_workers(spark)
     run = RunFolder(spark, "jaccard-join")
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Where a text is found again: under its id or, as null equals nothing in a join, its hash.
+    docs = docs.withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
     common = spark.sparkContext.broadcast(_common_shingles(docs, size, percent))
 
     def sign(batches):
@@ -331,14 +333,16 @@ def jaccard_components(
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("place"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_node(s) for s in sets], pa.int64()),
                     pa.array([s[: _prefix(len(s), percent)].view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "node", "keys"],
+                ["doc_id", "place", "n_shingles", "node", "keys"],
             )
 
-    docs.mapInArrow(sign, "doc_id long, n_shingles long, node long, keys array<long>").write.parquet(run.path("signed"))
+    signs = docs.mapInArrow(sign, "doc_id long, place long, n_shingles long, node long, keys array<long>")
+    signs.write.parquet(run.path("signed"))
     signed = spark.read.parquet(run.path("signed"))
     keys = signed.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -365,13 +369,18 @@ def jaccard_components(
     members.write.parquet(run.path("members"))
     members = spark.read.parquet(run.path("members"))
     run.remove("close")
-    signed.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node").write.parquet(run.path("owners"))
+    signed.groupBy("node").agg(F.min("place").alias("place")).join(members.select("node").distinct(), "node").write.parquet(run.path("owners"))
     owners = spark.read.parquet(run.path("owners"))
 
     def gather(batches):
+        seen: set[int] = set()  # rows that repeat id and text have one set
         for batch in (part for whole in batches for part in batch_slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), size, common.value)
-            right = [k for k, node in enumerate(batch.column("node").to_pylist()) if _node(sets[k]) == node]
+            right = []
+            for k, node in enumerate(batch.column("node").to_pylist()):
+                if node not in seen and _node(sets[k]) == node:
+                    seen.add(node)
+                    right.append(k)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("regions").take(pa.array(right, pa.int64())),
@@ -385,7 +394,7 @@ def jaccard_components(
         """Hash the texts of the regions' documents again, rather than keep every document's set."""
         wanted = part.groupBy("node").agg(F.collect_list("region").alias("regions")).join(owners, "node")
         wanted = F.broadcast(wanted) if few else wanted
-        sets = docs.join(wanted, "doc_id").select("text", "node", "regions")
+        sets = docs.join(wanted, "place").select("text", "node", "regions")
         sets = sets.mapInArrow(gather, "regions array<long>, node long, ids binary")
         return sets.select(F.explode("regions").alias("region"), "node", "ids")
 

@@ -75,6 +75,15 @@ def test_jaccard_components_match_all_pairs(documents, leaf):
     assert Counter(tuple(r) for r in got) == expected
 
 
+def test_a_text_without_id_links_its_neighbours(spark):
+    base = prose(6, 60)
+    middle = [*base[:10], "changed", *base[11:]]
+    last = [*middle[:40], "changed", *middle[41:]]  # near the middle one only
+    rows = [(1, " ".join(base)), (None, " ".join(middle)), (3, " ".join(last)), (None, " ".join(prose(7, 60)))]
+    got = jaccard_join.jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter([(1, 1), (None, 1), (3, 1), (None, None)])
+
+
 def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
     base = prose(4, 96)
     near = [*base[:30], "changed", *base[31:60], "changed", *base[61:]]  # 0.80 on five words, 0.84 on four
