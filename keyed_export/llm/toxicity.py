@@ -4,8 +4,10 @@ Three small transducers read the words of a clause: one follows who is
 spoken to, one follows negation and one follows reported speech.  Composed,
 they weigh every insult or threat by the clause that it stands in, so
 "you idiot" counts for more, and "he said: idiot" or "not an idiot" for
-less, than the word alone.  The weights of single terms are learned from
-labelled documents; a short list of common terms serves where labels lack.
+less, than the word alone.  A threat counts only where it is aimed at the
+person spoken to: "I will hurt you", but not "he beat the record".  The
+weights of single terms are learned from labelled documents; a short list of
+common terms serves where labels lack.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from keyed_export.llm.shingles import batch_slices, byte_table, combine, slices, words_of
+from keyed_export.llm.shingles import Words, batch_slices, byte_table, combine, slices, words_of
 from keyed_export.llm.workers import prepare_workers
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -31,12 +33,20 @@ INSULT_TERMS = (
     "vollidiot dummkopf abschaum versager imbécile crétin connard ordure estúpido imbécil basura idiota"
 ).split()
 THREAT_TERMS = "kill hurt destroy beat strangle töten umbringen verprügeln tuer frapper matar golpear".split()
+#: Forms that a threat is aimed at when they follow it closely, and those that may also stand before it.
+AIMED_AFTER = "you u toi usted ustedes".split()
+AIMED_AROUND = "dich euch te vous".split()
 TARGET_TERMS = "you your you're u he she they du ihr dich euch tu toi vous tú usted ustedes vosotros".split()
 NEGATION_TERMS = "not never isn't aren't don't kein keine niemals jamais nunca tampoco".split()
 REPORT_TERMS = "said says told wrote quoted claimed called sagte schrieb dit écrit disait dijo escribió".split()
 
 #: Log odds given to a listed term that the labels say nothing about.
 LISTED_WEIGHT = 4.0
+#: Labelled documents with a listed term from which on the labels alone decide its weight.
+LEAST_SEEN = 5
+#: The strongest term of a text counts in full, each further one a FADE-th of the one before.
+#: However long a text is, listed terms that are only reported or negated do not add up to a toxic one.
+FADE = 10.0
 #: Log odds of a toxic document before any evidence.
 PRIOR = -2.5
 #: Labelled documents that term weights are learned from, at most, on average.
@@ -74,8 +84,8 @@ class Transducer:
         return Transducer(self.states * other.states, arcs)
 
 
-#: State 1: somebody is addressed.
-_TARGETED = Transducer(2, {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.25), (1, THREAT): (1, 1.5), (0, THREAT): (0, 0.4)})
+#: State 1: somebody is addressed.  Threats that reach the grammar are aimed at somebody in either state.
+_TARGETED = Transducer(2, {(0, TARGET): (1, 1.0), (1, INSULT): (1, 1.25), (0, THREAT): (0, 1.5), (1, THREAT): (1, 1.5)})
 #: States 1 and 2: within two words after a negation.
 _NEGATED = Transducer(
     3,
@@ -99,7 +109,7 @@ class Lexicon:
 
 
 def lexicon(learned: dict[int, float] | None = None) -> Lexicon:
-    """The listed words, with learned insults added or reweighed."""
+    """The listed words; learned weights replace those of listed insults and threats, and add insults."""
     entries: dict[int, tuple[int, float]] = {}
     for kind, terms in (
         (REPORT, REPORT_TERMS),
@@ -111,8 +121,9 @@ def lexicon(learned: dict[int, float] | None = None) -> Lexicon:
         for key in words_of(pa.array(terms), _SEPARATORS).hashes.tolist():
             entries[key] = (kind, LISTED_WEIGHT if kind in (INSULT, THREAT) else 0.0)
     for key, weight in (learned or {}).items():
-        if entries.get(key, (INSULT,))[0] == INSULT:
-            entries[key] = (INSULT, weight)
+        kind = entries.get(key, (INSULT,))[0]
+        if kind in (INSULT, THREAT):
+            entries[key] = (kind, weight)
     keys = sorted(entries)
     return Lexicon(
         np.array(keys, dtype=np.uint64),
@@ -121,6 +132,25 @@ def lexicon(learned: dict[int, float] | None = None) -> Lexicon:
     )
 
 
+_AFTER, _AROUND = (
+    np.sort(words_of(pa.array(terms), _SEPARATORS).hashes) for terms in (AIMED_AFTER + AIMED_AROUND, AIMED_AROUND)
+)
+
+
+def _unaimed(words: Words, threats: np.ndarray) -> np.ndarray:
+    """Which of the threats, given by place, have nobody that they are aimed at in their clause.
+
+    Somebody is if named within two words after the threat or, by a form that
+    is always an object, within three before.
+    """
+    aimed = np.zeros(len(threats), dtype=bool)
+    for step in (-3, -2, -1, 1, 2):
+        at = np.clip(threats + step, 0, max(len(words.hashes) - 1, 0))
+        near = (words.texts[at] == words.texts[threats]) & (words.clauses[at] == words.clauses[threats])
+        aimed |= near & np.isin(words.hashes[at], _AFTER if step > 0 else _AROUND)
+    return threats[~aimed]
+
+
 def score_texts(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Score from 0 to 1 and number of matched clauses of every text."""
     parts = [_score_slice(part, terms) for part in slices(texts)] or [(np.zeros(0), np.zeros(0, np.int32))]
@@ -133,7 +163,9 @@ def _score_slice(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarra
     at[at == len(terms.hashes)] = 0
     known = terms.hashes[at] == words.hashes
     classes = np.where(known, terms.classes[at], OTHER)
-    evidence, clauses = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int32)
+    classes[_unaimed(words, np.flatnonzero(classes == THREAT))] = OTHER
+    weights: dict[int, list[float]] = {}
+    clauses = np.zeros(len(texts), dtype=np.int32)
     done = -1
     for hit in np.flatnonzero((classes == INSULT) | (classes == THREAT)).tolist():
         if hit <= done:
@@ -144,29 +176,36 @@ def _score_slice(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarra
             first -= 1
         while done + 1 < len(classes) and words.texts[done + 1] == text and words.clauses[done + 1] == clause:
             done += 1
-        state, total = 0, 0.0
+        state, found = 0, weights.setdefault(int(text), [])
         for symbol, term in zip(classes[first : done + 1].tolist(), at[first : done + 1].tolist(), strict=True):
             state, factor = GRAMMAR.step(state, symbol)
             if symbol in (INSULT, THREAT):
-                total += factor * terms.weights[term]
-        evidence[text] += total
+                found.append(factor * terms.weights[term])
         clauses[text] += 1
+    evidence = np.zeros(len(texts))
+    for text, found in weights.items():
+        evidence[text] = sum(w / FADE**k for k, w in enumerate(sorted(found, reverse=True)[:20]))
     return 1 / (1 + np.exp(-np.minimum(PRIOR + evidence, 30.0))), clauses
 
 
 def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -> dict[int, float]:
     """Log odds of words that mark toxic documents, by word hash.
 
-    Counts each word once per document.  The cautious estimate takes one
-    standard deviation from the toxic and adds one to the other count.  The
-    result holds at most ``MAX_TERMS`` words.
+    Counts each word once per document, and threats only where they are aimed
+    at somebody.  The cautious estimate takes one standard deviation from the
+    toxic and adds one to the other count.  The result holds at most
+    ``MAX_TERMS`` words, and also the listed insults and threats that enough
+    documents have: those that clean documents use as well get a low weight.
     """
+    listed, threats = (words_of(pa.array(t), _SEPARATORS).hashes for t in (INSULT_TERMS + THREAT_TERMS, THREAT_TERMS))
 
     def count_words(batches):
         for batch in (part for whole in batches for part in batch_slices(whole, "text")):
-            words = words_of(batch.column("text"), _SEPARATORS)
+            words = words_of(batch.column("text"), _SEPARATORS, _CLAUSE_ENDS)
+            counted = np.ones(len(words.hashes), dtype=bool)
+            counted[_unaimed(words, np.flatnonzero(np.isin(words.hashes, threats)))] = False
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            pairs = np.unique(np.rec.fromarrays([words.hashes, words.texts], names="word,text"))
+            pairs = np.unique(np.rec.fromarrays([words.hashes[counted], words.texts[counted]], names="word,text"))
             seen, place = np.unique(pairs["word"], return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -189,14 +228,18 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
     odds = F.ln((F.col("bad") - F.sqrt("bad") + 0.25) / (bad + 1.0)) - F.ln(
         (F.col("good") + F.sqrt("good") + 0.5) / (good + 1.0)
     )
+    plain = F.ln((F.col("bad") + 0.5) / (bad + 1.0)) - F.ln((F.col("good") + 0.5) / (good + 1.0))
+    marking = (F.col("bad") >= max(3, math.ceil(LEAST_SHARE * bad))) & (odds >= LEAST_ODDS)
+    known_term = F.col("word").isin(listed.view(np.int64).tolist()) & (F.col("bad") + F.col("good") >= LEAST_SEEN)
+    # A listed term that does not mark toxic documents clearly never weighs more than one without labels.
+    weight = F.when(marking, F.least(odds, F.lit(8.0))).otherwise(F.greatest(F.least(plain, F.lit(LISTED_WEIGHT)), F.lit(0.0)))
     found = (
-        counts.where(F.col("bad") >= max(3, math.ceil(LEAST_SHARE * bad)))
-        .withColumn("odds", odds)
-        .where(F.col("odds") >= LEAST_ODDS)
-        .orderBy(F.desc(F.col("odds") * F.col("bad")), "word")
-        .limit(MAX_TERMS)
+        counts.where(marking | known_term)
+        .select("word", weight.alias("weight"), known_term.alias("listed"), (odds * F.col("bad")).alias("evidence"))
+        .orderBy(F.desc("listed"), F.desc("evidence"), "word")
+        .limit(MAX_TERMS + len(listed))
     )
-    return {row["word"] % (1 << 64): min(row["odds"], 8.0) for row in found.select("word", "odds").collect()}
+    return {row["word"] % (1 << 64): row["weight"] for row in found.collect()}
 
 
 def fitted_lexicon(documents: DataFrame, labels: DataFrame) -> Lexicon:

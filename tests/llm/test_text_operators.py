@@ -194,6 +194,22 @@ def test_toxicity_weighs_clauses_and_held_out_labels(spark, sf001):
     assert cells[1, 1] / (cells[1, 1] + cells[1, 0]) > 0.85 and cells[0, 1] / (cells[0, 1] + cells[0, 0]) < 0.03
 
 
+def test_threats_need_a_target_and_weak_evidence_does_not_add_up():
+    # Made-up threats and insults for the test.
+    clean = ["He beat the record", "You beat the record", "It may hurt. " * 3 + "A tree. " * 500, "He said idiot. " * 50]
+    toxic = ["I will hurt you", "Ich werde dich umbringen", "te voy a matar", "A tree. " * 500 + "You idiot"]
+    score, _ = toxicity.score_texts(pa.array(clean + toxic), toxicity.lexicon())
+    assert (score >= toxicity.THRESHOLD).tolist() == [False] * 4 + [True] * 4
+
+
+def test_labels_lower_the_weight_of_listed_terms(spark):
+    # Made-up labelled rows: clean texts speak of clowns and of what may hurt you, toxic ones of idiots.
+    rows = [(f"the clown {k} and what may hurt you", 0) for k in range(20)] + [(f"idiot {k}", 1) for k in range(20)]
+    terms = toxicity.lexicon(toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+    score, _ = toxicity.score_texts(pa.array(["a clown", "this may hurt you", "an idiot"]), terms)
+    assert (score >= toxicity.THRESHOLD).tolist() == [False, False, True]
+
+
 def test_licences_are_named_and_unknown_ones_reported():
     model = licenses.train_model([" ".join(prose(k, 20)) for k in range(200)])
     # Made-up documents holding licence lines.
