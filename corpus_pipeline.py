@@ -49,11 +49,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates, and every document that is in none.
 
-    Rows that repeat both id and text are one document.
+    Rows that repeat both id and text are one document; rows that share only
+    an id are several.
     """
-    others = jaccard_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT).where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_components(keyed, "_row", size=NEAR_WORDS, percent=NEAR_PERCENT).select("_row", "component_id")
+    ids = keyed.select("_row", "doc_id").distinct()
+    # Rows without an id come last.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = keyed.join(first.select("first._row"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -84,6 +84,16 @@ def test_a_text_without_id_links_its_neighbours(spark):
     assert Counter((r["doc_id"], r["component_id"]) for r in got) == Counter([(1, 1), (None, 1), (3, 1), (None, None)])
 
 
+def test_pipeline_keeps_one_row_of_near_copies_not_one_id(spark):
+    base = prose(8, 96)
+    near = [" ".join([*base[:k], "changed", *base[k + 1 :]]) for k in (10, 50)]
+    own = " ".join(prose(9, 96))
+    # Id 2 has a near copy of document 1 and a text of its own; one near copy has no id.
+    rows = [(1, " ".join(base)), (2, near[0]), (2, own), (2, own), (None, near[1]), (None, "river stone"), (4, None)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], rows[5], rows[6]])
+
+
 def test_pipeline_drops_copies_that_share_four_fifths_of_five_word_runs(spark):
     base = prose(4, 96)
     near = [*base[:30], "changed", *base[31:60], "changed", *base[61:]]  # 0.80 on five words, 0.84 on four
