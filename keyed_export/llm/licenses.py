@@ -1,7 +1,8 @@
 """Licence notices found by a trained paragraph classifier.
 
 A sparse word n-gram logistic regression names the licence family of each
-paragraph.  It is trained here, on variations of short standard notices and
+paragraph, in windows of whole lines, as notices may be wrapped or stand among
+other lines.  It is trained here, on variations of short standard notices and
 on ordinary paragraphs of the documents.  A family is reported only when the
 paragraph also resembles one of the family's notices; likely notices of no
 known family are reported as ``unknown``.
@@ -60,6 +61,8 @@ FIT_PARAGRAPHS, VARIATIONS = 2_000, 60
 CONFIRM = 0.5
 #: Precision on held-out variations that the least accepted probability is chosen for.
 PRECISION = 0.99
+#: A window takes in further lines of its paragraph until it has as many words as the longest notice.
+WINDOW_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 
 _SEPARATORS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _LINE_END = byte_table(b"\n")
@@ -78,9 +81,9 @@ class LicenceModel:
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words and word pairs of every paragraph, and the paragraph of each.
+    """Hashes of the words and word pairs of every line, and the line of each.
 
-    Paragraphs are numbered ``text << 32 | line``.
+    Lines are numbered ``text << 32 | line``.
     """
     words = words_of(texts, _SEPARATORS, _LINE_END)
     words.texts = (words.texts << 32) | words.clauses
@@ -141,36 +144,77 @@ def train_model(ordinary: list[str], seed: int = 11) -> LicenceModel:
 
 def find_notices(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     """Licence notices of every text: ``line`` (from 0), ``family``, ``probability`` and ``confirmed``."""
-    return [found for part in slices(texts) for found in _find_in_slice(part, model)]
+    return [found for part in slices(texts, 1 << 20) for found in _find_in_slice(part, model)]
 
 
-def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
-    hashes, owners = _ngrams(texts)
+def _summed_weights(model: LicenceModel, hashes: np.ndarray) -> np.ndarray:
+    """Running sums of the n-grams' weights, from 0; unknown n-grams weigh nothing."""
     at = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
-    known = model.features[at] == hashes
-    hashes, at, owners = hashes[known], at[known], owners[known]
+    sums = np.zeros((len(hashes) + 1, len(model.classes)))
+    np.cumsum(model.weights[at] * (model.features[at] == hashes)[:, None], axis=0, out=sums[1:])
+    return sums
+
+
+def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    paragraphs, rows = np.unique(owners, return_inverse=True)
-    if not len(paragraphs):
+    words = words_of(texts, _SEPARATORS, _LINE_END)
+    if not len(words.hashes):
         return found
-    odds = _probabilities(model.weights, model.bias, rows, at, len(paragraphs))
-    best = odds.argmax(axis=1)
-    order = np.argsort(rows, kind="stable")
-    bounds = np.searchsorted(rows[order], np.arange(len(paragraphs) + 1))
-    for k in np.flatnonzero(model.classes.index(NONE) != best).tolist():
-        own = np.unique(hashes[order[bounds[k] : bounds[k + 1]]])
-        alike = max((np.isin(n, own).mean() for label, n in model.notices if label == best[k]), default=0.0)
-        sure = bool(odds[k, best[k]] >= model.threshold and alike >= CONFIRM)
-        if not sure and 1 - odds[k, -1] < model.threshold:
-            continue
-        family = model.classes[best[k]] if sure else UNKNOWN
-        place = int(paragraphs[k])
-        found[place >> 32].append(
-            {"line": place & 0xFFFFFFFF, "family": family, "probability": float(odds[k, best[k]]), "confirmed": sure}
-        )
+    # Pairs cross line ends; the pair at a place is that of its word and the next.
+    pairs = np.zeros(len(words.hashes), np.uint64)
+    pairs[np.flatnonzero(words.texts[1:] == words.texts[:-1])] = combine(words, 2)[0]
+    by_word, by_pair = _summed_weights(model, words.hashes), _summed_weights(model, pairs)
+    lines, starts = np.unique((words.texts << 32) | words.clauses, return_index=True)
+    ends = np.r_[starts[1:], len(words.hashes)]
+    none = model.classes.index(NONE)
+    windows: dict[int, list[tuple]] = {}
+    first, size = np.arange(len(lines)), 1
+    while len(first):
+        a, b = starts[first], ends[first + size - 1]
+        logits = model.bias + by_word[b] - by_word[a] + by_pair[b - 1] - by_pair[a]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        odds /= odds.sum(axis=1, keepdims=True)
+        best = odds.argmax(axis=1)
+        for k in np.flatnonzero(best != none).tolist():
+            own = np.unique(pairs[a[k] : b[k] - 1])
+            alike = max((np.isin(n, own).mean() for label, n in model.notices if label == best[k]), default=0.0)
+            sure = bool(odds[k, best[k]] >= model.threshold and alike >= CONFIRM)
+            if sure or 1 - odds[k, none] >= model.threshold:
+                # Confirmed windows come first, those that hold most of a notice before others, then short ones.
+                rank = (not sure, -alike if sure else 0.0, size, int(first[k]))
+                family = model.classes[best[k]] if sure else UNKNOWN
+                windows.setdefault(int(lines[first[k]] >> 32), []).append((rank, family, round(float(odds[k, best[k]]), 9)))
+        # Windows go on to the next line of their paragraph while they are shorter than a notice may be.
+        first = first[(b - a < WINDOW_WORDS) & (first + size < len(lines))]
+        first = first[lines[first + size] == lines[first + size - 1] + 1]
+        size += 1
+    for text, candidates in windows.items():
+        taken: set[int] = set()
+        rest: set[int] = set()
+        for (unsure, _, size, start), family, probability in sorted(candidates):
+            own = set(range(start, start + size))
+            if own & taken or (unsure and own & rest):
+                continue
+            taken |= own
+            if size > 1 and not unsure:
+                rest |= _rest_of_sentence(texts[text].as_py(), lines, start + size - 1)
+            line = int(lines[start] & 0xFFFFFFFF)
+            found[text].append({"line": line, "family": family, "probability": probability, "confirmed": not unsure})
+        found[text].sort(key=lambda notice: notice["line"])
     return found
 
 
+def _rest_of_sentence(text: str, lines: np.ndarray, last: int) -> set[int]:
+    """Lines after ``last`` that go on with the sentence of a wrapped notice."""
+    written, rest = text.split("\n"), set()
+    while last + 1 < len(lines) and lines[last + 1] == lines[last] + 1:
+        if written[int(lines[last] & 0xFFFFFFFF)].rstrip().endswith((".", ":", "!", "?")):
+            break
+        last += 1
+        rest.add(last)
+    return rest
+
+
 def with_licences(df: DataFrame, model: LicenceModel, text: str = "text", name: str = "notices") -> DataFrame:
     """Add the licence notices of each text; a null or empty text has none."""
     prepare_workers(df.sparkSession)

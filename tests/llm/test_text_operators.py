@@ -228,6 +228,22 @@ def test_licences_are_named_and_unknown_ones_reported():
     assert [[(n["line"], n["family"]) for n in notices] for notices in found] == [[(1, "apache"), (3, "mit")], [], [], [(0, "unknown")]]
 
 
+def test_wrapped_licence_headers_are_named():
+    model = licenses.train_model([" ".join(prose(k, 20)) for k in range(200)])
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    found = licenses.find_notices(pa.array([mit, gpl, f"A quiet river.\n\n{gpl}\n\n{mit}"]), model)
+    assert [[(n["line"], n["family"]) for n in notices] for notices in found] == [[(0, "mit")], [(0, "gpl")], [(2, "gpl"), (7, "mit")]]
+
+
 def test_url_rules_and_trees(spark, sf001):
     urls = ["http://a.example.org/es/1", "x://EXAMPLE.org/en/12?q", "https://b.com/de/", "https://xorg/", None, "nothing"]
     host, path = url_filter.host_and_path(F.col("url"))
