@@ -28,3 +28,9 @@ def resolve_run_date(run_date: str | None = None, now: datetime | None = None) -
     if instant.tzinfo is None:
         raise ValueError("now must carry a time zone")
     return instant.astimezone(ZoneInfo(EXPORT_TIME_ZONE)).strftime("%Y%m%d")
+
+
+def run_start(run_date: str) -> datetime:
+    """The instant at which a run date begins: midnight in New York."""
+    day = datetime.strptime(resolve_run_date(run_date), "%Y%m%d")
+    return day.replace(tzinfo=ZoneInfo(EXPORT_TIME_ZONE))

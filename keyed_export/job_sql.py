@@ -277,3 +277,67 @@ SELECT '20250102/' || LocNbr || '_' || DeptNbr || '.csv' AS path,
 FROM after GROUP BY LocNbr, DeptNbr
 """
 )
+
+VALIDITY_PERIODS_SQL = """
+WITH usable AS (
+  SELECT LocNbr, DeptNbr, SkuUpcNbr, commit_ts, change_id,
+         upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op
+  FROM prod_sku_changes
+  WHERE LocNbr IS NOT NULL AND DeptNbr IS NOT NULL AND SkuUpcNbr IS NOT NULL
+    AND upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) IN ('I', 'D')
+), states AS (
+  SELECT LocNbr, DeptNbr, SkuUpcNbr, commit_ts, arg_max(op, change_id) = 'I' AS present FROM usable GROUP BY ALL
+  UNION ALL SELECT DISTINCT LocNbr, DeptNbr, SkuUpcNbr, NULL::TIMESTAMPTZ, true FROM prod_sku
+), spans AS (
+  SELECT *, count(*) FILTER (NOT present) OVER (PARTITION BY LocNbr, DeptNbr, SkuUpcNbr ORDER BY commit_ts NULLS FIRST) AS gaps
+  FROM states
+), ends AS (SELECT LocNbr, DeptNbr, SkuUpcNbr, gaps, min(commit_ts) AS valid_to FROM spans WHERE NOT present GROUP BY ALL)
+SELECT s.LocNbr, s.DeptNbr, s.SkuUpcNbr,
+       CASE WHEN bool_or(s.commit_ts IS NULL) THEN NULL ELSE min(s.commit_ts) END AS valid_from, any_value(e.valid_to) AS valid_to
+FROM spans s LEFT JOIN ends e
+  ON s.LocNbr = e.LocNbr AND s.DeptNbr = e.DeptNbr AND s.SkuUpcNbr = e.SkuUpcNbr AND e.gaps = s.gaps + 1
+WHERE s.present GROUP BY s.LocNbr, s.DeptNbr, s.SkuUpcNbr, s.gaps
+"""
+
+GROUP_SLICES_SQL = """
+WITH numbered AS (
+  SELECT LocNbr, DeptNbr, row_number() OVER (ORDER BY LocNbr, DeptNbr, SkuUpcNbr) - 1 AS i, count(*) OVER () AS n FROM prod_sku
+)
+SELECT LocNbr, DeptNbr, count(*) AS n_values, count(DISTINCT i * 100 // n) AS n_slices FROM numbered GROUP BY LocNbr, DeptNbr
+"""
+
+OVERLAPPING_GROUPS_SQL = """
+WITH triples AS (
+  SELECT DISTINCT LocNbr, DeptNbr, SkuUpcNbr FROM prod_sku
+  WHERE LocNbr IS NOT NULL AND DeptNbr IS NOT NULL AND SkuUpcNbr IS NOT NULL
+), sizes AS (SELECT LocNbr, DeptNbr, count(*) AS n FROM triples GROUP BY ALL), shared AS (
+  SELECT a.LocNbr AS LocNbr_a, a.DeptNbr AS DeptNbr_a, b.LocNbr AS LocNbr_b, b.DeptNbr AS DeptNbr_b, count(*) AS n_shared
+  FROM triples a JOIN triples b
+    ON a.SkuUpcNbr = b.SkuUpcNbr AND (a.LocNbr < b.LocNbr OR (a.LocNbr = b.LocNbr AND a.DeptNbr < b.DeptNbr))
+  GROUP BY ALL
+)
+SELECT s.*, s.n_shared / least(x.n, y.n) AS overlap
+FROM shared s JOIN sizes x ON x.LocNbr = s.LocNbr_a AND x.DeptNbr = s.DeptNbr_a
+JOIN sizes y ON y.LocNbr = s.LocNbr_b AND y.DeptNbr = s.DeptNbr_b
+"""
+
+MISSED_DAY_FILES_SQL = """
+WITH days AS (
+  SELECT * FROM (VALUES ('20250101', TIMESTAMPTZ '2025-01-01 05:00:00+00'), ('20250102', TIMESTAMPTZ '2025-01-02 05:00:00+00')) AS d(day, start)
+), usable AS (
+  SELECT LocNbr, DeptNbr, SkuUpcNbr, commit_ts, change_id,
+         upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op
+  FROM prod_sku_changes
+  WHERE LocNbr IS NOT NULL AND DeptNbr IS NOT NULL AND SkuUpcNbr IS NOT NULL
+    AND upper(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) IN ('I', 'D')
+), latest AS (
+  SELECT day, LocNbr, DeptNbr, SkuUpcNbr, arg_max(op, (commit_ts, change_id)) AS op
+  FROM days JOIN usable ON commit_ts < start GROUP BY ALL
+), present AS (
+  SELECT day, p.LocNbr, p.DeptNbr, p.SkuUpcNbr FROM prod_sku p CROSS JOIN days ANTI JOIN latest USING (day, LocNbr, DeptNbr, SkuUpcNbr)
+  UNION ALL SELECT day, LocNbr, DeptNbr, SkuUpcNbr FROM latest WHERE op = 'I'
+)
+SELECT day || '/' || LocNbr || '_' || DeptNbr || '.csv' AS path,
+       LocNbr || ',' || DeptNbr || ',' || string_agg(CAST(SkuUpcNbr AS VARCHAR), ',' ORDER BY SkuUpcNbr) || chr(10) AS content
+FROM present GROUP BY day, LocNbr, DeptNbr
+"""

@@ -12,6 +12,8 @@ jobs use :data:`SNAPSHOT_RUN_DATE`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +27,21 @@ from keyed_export.functions.columns import (
     run_date_prefix,
     split_key,
 )
-from keyed_export.operators import changes, destination, grouping, launches, profiling, validation
-from keyed_export.plans.export import catalog_export, export_changed_groups, write_group_files
-from keyed_export.plans.readback import parse_export_folder
+from keyed_export.functions.dates import run_start
+from keyed_export.operators import changes, destination, grouping, history, launches, overlap, profiling, slices, validation
+from keyed_export.plans.export import catalog_export, export_changed_groups, export_dated_counts, write_group_files
 from keyed_export.session import RunFolder, ship_package
 from keyed_export.sources.tables import scan_named_table
 
 #: Run date of the daily export that the table folder describes.
 SNAPSHOT_RUN_DATE = "20250102"
 
+#: Run dates that the change feed covers, for exporting missed days.
+MISSED_RUN_DATES = ("20250101", "20250102")
+
+#: Workers that a large export runs on, for reports that size its slices.
+LARGEST_RUN = 100
+
 CATALOG = "prod_sku"
 CHANGES = "prod_sku_changes"
 LAUNCHES = "launch_requests"
@@ -201,6 +209,20 @@ def export_snapshot_manifest(spark: SparkSession, tables: str) -> DataFrame:
     return catalog_export(_table(spark, tables, CATALOG), dest, SNAPSHOT_RUN_DATE)
 
 
+def export_missed_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Export one dated folder per missed day, each with the catalog as it stood when the day began.
+
+    The catalog table is the state before any change.  Returns ``path,
+    content`` per file; a null in the catalog publishes nothing for any day.
+    """
+    ship_package(spark)
+    dest = RunFolder(spark, "missed-days").path("root")
+    starts = {date: run_start(date) for date in MISSED_RUN_DATES}
+    export_dated_counts(history.counts_at(_catalog_rows(spark, tables), _table(spark, tables, CHANGES), starts), dest)
+    folders = [read_back_files(spark, join(dest, date)).select(F.concat(F.lit(date + "/"), "file_name").alias("path"), "content") for date in starts]
+    return reduce(DataFrame.unionByName, folders)
+
+
 # --- Reports ------------------------------------------------------------------
 
 
@@ -291,6 +313,16 @@ def same_day_relaunches(spark: SparkSession, tables: str) -> DataFrame:
     return launches.same_day_relaunches(_table(spark, tables, LAUNCHES))
 
 
+def group_slices(spark: SparkSession, tables: str) -> DataFrame:
+    """Per group, how many of the equal slices of the sorted catalog its file spans."""
+    return slices.group_slices(_catalog_rows(spark, tables), LARGEST_RUN)
+
+
+def overlapping_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of groups that carry the same codes, with the share they have in common."""
+    return overlap.overlapping_groups(_table(spark, tables, CATALOG))
+
+
 # --- Change feed --------------------------------------------------------------
 
 
@@ -325,6 +357,6 @@ def group_code_delta(spark: SparkSession, tables: str) -> DataFrame:
     return changes.code_delta(_catalog_rows(spark, tables), _table(spark, tables, CHANGES))
 
 
-def reread_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of an exported dated folder, for downstream jobs."""
-    return parse_export_folder(spark, folder)
+def catalog_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which each triple was in the catalog, from the snapshot and its change feed."""
+    return history.validity_periods(_table(spark, tables, CATALOG), _table(spark, tables, CHANGES))

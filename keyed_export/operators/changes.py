@@ -59,10 +59,10 @@ def quarantine(changes: DataFrame) -> DataFrame:
     )
 
 
-def usable_changes(changes: DataFrame) -> DataFrame:
-    """Usable changes: the triple, ``commit_ts``, ``change_id`` and normalized ``op``."""
+def usable_changes(changes: DataFrame, *others: str) -> DataFrame:
+    """Usable changes: the triple, ``commit_ts``, ``change_id``, normalized ``op`` and the ``others`` named."""
     return changes.filter(unusable_reason(changes).isNull()).select(
-        *TRIPLE, "commit_ts", "change_id", normalized_op(F.col("op")).alias("op")
+        *TRIPLE, "commit_ts", "change_id", normalized_op(F.col("op")).alias("op"), *others
     )
 
 

@@ -11,6 +11,8 @@ is spread over the shuffle by its codes rather than sent to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +44,21 @@ def text_length(value) -> F.Column:
     return F.length(format_value(value)).cast("bigint")
 
 
-def group_stats(counts: DataFrame) -> DataFrame:
+def group_stats(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: row count, distinct codes and export file size, from triple counts.
 
-    ``counts`` is the output of :func:`value_counts`.  ``n_bytes`` is the
+    ``counts`` is the output of :func:`value_counts`.  ``by`` names further
+    columns that tell groups apart, such as a run date.  ``n_bytes`` is the
     byte length of the file ``'<div>,<dept>,<v1>,...,<vn>\\n'``: both key
     numbers, then one comma and the code's digits per row, then the newline.
     """
     per_value = F.col("copies") * (text_length(VALUE) + F.lit(1))
-    return counts.groupBy(*GROUP).agg(
+    return counts.groupBy(*by, *GROUP).agg(
         F.sum("copies").alias("n_values"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum(per_value).alias("_value_bytes"),
     ).select(
+        *by,
         *GROUP,
         "n_values",
         "n_distinct",

@@ -26,7 +26,9 @@ Plan, for a catalog of any size and skew:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyed_export.functions.columns import FIELD_SEPARATOR, composite_key, file_name, format_value, output_path
@@ -45,10 +47,13 @@ from keyed_export.sinks.keyed_files import write_file_per_key
 DEFAULT_MAX_REPEATS = 8
 
 
-def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DEFAULT_MAX_REPEATS) -> DataFrame:
+def export_fragments(
+    counts: DataFrame, groups: DataFrame, max_repeats: int = DEFAULT_MAX_REPEATS, by: Sequence[str] = ()
+) -> DataFrame:
     """Fragments of every export file, with a total order.
 
-    Columns ``LocNbr, DeptNbr, kind, SkuUpcNbr, piece, repeats``.  Each group
+    Columns ``LocNbr, DeptNbr, kind, SkuUpcNbr, piece, repeats``, after the
+    columns ``by`` that tell files of one group apart.  Each group
     has one header fragment (``kind`` 0) and then, in code order, one
     fragment per triple (``kind`` 1) rendering ``repeats`` copies of the
     code; a triple with more than ``max_repeats`` copies is cut into pieces.
@@ -56,6 +61,7 @@ def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DE
     copies = F.col("copies")
     pieces = F.when(copies > max_repeats, F.sequence(F.lit(0), F.floor((copies - 1) / max_repeats).cast("bigint")))
     values = counts.select(
+        *by,
         DIVISION,
         DEPARTMENT,
         F.lit(1).alias("kind"),
@@ -63,6 +69,7 @@ def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DE
         F.explode(F.coalesce(pieces, F.array(F.lit(0).cast("bigint")))).alias("piece"),
         copies,
     ).select(
+        *by,
         DIVISION,
         DEPARTMENT,
         "kind",
@@ -71,6 +78,7 @@ def export_fragments(counts: DataFrame, groups: DataFrame, max_repeats: int = DE
         F.least(F.lit(max_repeats).cast("bigint"), copies - F.col("piece") * max_repeats).alias("repeats"),
     )
     headers = groups.select(
+        *by,
         DIVISION,
         DEPARTMENT,
         F.lit(0).alias("kind"),
@@ -182,11 +190,13 @@ def write_group_files(
     )
 
 
-def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> DataFrame:
+def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str | Column) -> DataFrame:
     """The manifest rows, failing the job unless every group got a file of its planned size.
 
     ``stats`` is :func:`~keyed_export.operators.grouping.group_stats` of the
-    exported counts and ``published`` the sink's result.
+    exported counts and ``published`` the sink's result, whose names are
+    relative to the dated folder or, with a column as ``run_date``, to the
+    folder above.
     """
     key = composite_key(DIVISION, DEPARTMENT)
     planned = stats.select(
@@ -196,7 +206,7 @@ def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> D
         "n_values",
         "n_distinct",
         F.col("n_bytes").alias("_planned"),
-        file_name(key).alias("file_name"),
+        (file_name(key) if isinstance(run_date, str) else output_path(run_date, key)).alias("file_name"),
     )
     joined = planned.join(published.select("file_name", F.col("n_bytes").alias("_published")), "file_name", "full_outer")
     mismatch = F.concat(
@@ -213,6 +223,44 @@ def checked_manifest(stats: DataFrame, published: DataFrame, run_date: str) -> D
     return joined.select("group_key", *GROUP, "path", "n_values", "n_distinct", n_bytes.alias("n_bytes"))
 
 
+def export_dated_counts(
+    counts: DataFrame,
+    dest: str,
+    *,
+    work_root: str | None = None,
+    max_repeats: int = DEFAULT_MAX_REPEATS,
+) -> DataFrame:
+    """Export several dated folders at once from ``run_date, LocNbr, DeptNbr, SkuUpcNbr, copies``.
+
+    Each run date's rows become files as in :func:`export_counts`; all files
+    go through one range-split write, however many dates there are.  Returns
+    the manifest of all of them.
+    """
+    spark = counts.sparkSession
+    run, by = RunFolder(spark, "dated-export", work_root), ["run_date"]
+    try:
+        counts.filter(F.col("copies") > 0).write.parquet(run.path("counts"))
+        counts = spark.read.parquet(run.path("counts"))
+        group_stats(counts, by).write.parquet(run.path("groups"))
+        groups = spark.read.parquet(run.path("groups"))
+        published = write_file_per_key(
+            export_fragments(counts, groups, max_repeats, by),
+            qualify(spark, dest),
+            run,
+            name=output_path(F.col("run_date"), composite_key(DIVISION, DEPARTMENT)),
+            order=[*by, DIVISION, DEPARTMENT, "kind", VALUE, "piece"],
+            text=fragment_text(),
+            first=F.col("kind") == 0,
+        )
+        checked_manifest(groups, published, F.col("run_date")).write.parquet(run.path("manifest"))
+    except Exception:
+        run.remove()
+        raise
+    run.remove("counts")
+    run.remove("groups")
+    return spark.read.parquet(run.path("manifest"))
+
+
 def export_changed_groups(
     snapshot: DataFrame,
     changes: DataFrame,

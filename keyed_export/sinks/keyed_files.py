@@ -28,8 +28,10 @@ Spark jobs:
 
 Row data never passes through the Spark driver, no step holds a key in
 memory (copies use a fixed buffer), and repeating any task rewrites the
-same bytes.  Names and texts must not contain a newline or tab, and names
-no slash; a violating row fails the job.
+same bytes.  Names and texts must not contain a newline or tab.  A name may
+be a relative path such as ``20250102/12_101.csv``, without empty, ``.`` or
+``..`` parts, so that one run can fill several folders.  A violating row
+fails the job.
 """
 
 from __future__ import annotations
@@ -68,9 +70,9 @@ def stage_fragments(
     ``text`` and ``first`` are evaluated after the shuffle, so only the
     narrow ``order`` columns cross it.
     """
-    bad_name = name.rlike("[\t\n/]") | (name == "")
+    bad_name = name.rlike("[\t\n]") | name.rlike(r"(^|/)\.{0,2}(/|$)")
     bad_text = text.rlike("[\t\n]")
-    checked_name = F.when(bad_name, F.raise_error(F.lit("file name is empty or holds a tab, newline or slash"))).otherwise(name)
+    checked_name = F.when(bad_name, F.raise_error(F.lit("file name holds a tab, a newline or an empty or dotted path part"))).otherwise(name)
     checked_text = F.when(bad_text, F.raise_error(F.lit("fragment text holds a tab or newline"))).otherwise(text)
     marked = F.when(first, F.concat(F.lit("\n"), checked_name, F.lit("\t"), checked_text)).otherwise(checked_text)
     ranged = fragments.repartitionByRange(*order)
