@@ -24,6 +24,8 @@ TOLERANT = {
     "same_day_relaunches": (jobs.same_day_relaunches, job_sql.SAME_DAY_RELAUNCHES_SQL),
     "launch_run_dates": (jobs.launch_run_dates, job_sql.LAUNCH_RUN_DATES_SQL),
     "change_quarantine": (jobs.change_quarantine, job_sql.CHANGE_QUARANTINE_SQL),
+    "catalog_history": (jobs.catalog_history, job_sql.VALIDITY_PERIODS_SQL),
+    "overlapping_groups": (jobs.overlapping_groups, job_sql.OVERLAPPING_GROUPS_SQL),
     "apply_catalog_changes": (jobs.apply_catalog_changes, job_sql.CATALOG_AFTER_CHANGES_SQL),
 }
 
@@ -38,6 +40,8 @@ STRICT = [
     jobs.changed_export_groups,
     jobs.group_code_delta,
     jobs.export_snapshot,
+    jobs.group_slices,
+    jobs.export_missed_days,
 ]
 
 

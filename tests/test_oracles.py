@@ -40,6 +40,10 @@ CASES = {
     "export_plan": (jobs.export_plan, job_sql.EXPORT_PLAN_SQL),
     "export_snapshot_then_changes": (jobs.export_snapshot_then_changes, job_sql.CHANGED_CATALOG_FILES_SQL),
     "launch_table_spellings": (jobs.launch_table_spellings, job_sql.LAUNCH_TABLE_SPELLINGS_SQL),
+    "catalog_history": (jobs.catalog_history, job_sql.VALIDITY_PERIODS_SQL),
+    "group_slices": (jobs.group_slices, job_sql.GROUP_SLICES_SQL),
+    "overlapping_groups": (jobs.overlapping_groups, job_sql.OVERLAPPING_GROUPS_SQL),
+    "export_missed_days": (jobs.export_missed_days, job_sql.MISSED_DAY_FILES_SQL),
     "daily_export_diff": (jobs.daily_export_diff, job_sql.DAILY_EXPORT_DIFF_SQL),
 }
 
