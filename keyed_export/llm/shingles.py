@@ -87,10 +87,10 @@ def slices(column: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
         first = last
 
 
-def batch_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def batch_slices(batch: pa.RecordBatch, text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch as ``slices`` cuts its column ``text``."""
     at = 0
-    for part in slices(batch.column(text)):
+    for part in slices(batch.column(text), size):
         yield batch.slice(at, len(part))
         at += len(part)
 
