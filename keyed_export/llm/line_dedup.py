@@ -94,11 +94,11 @@ def keep_bitmaps(df: DataFrame, doc_id: str = "doc_id", text: str = "text", min_
     ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged.mapInArrow(_shared_lines, f"{_LINES}, owner long, edge boolean").write.parquet(run.path("shared"))
     shared = spark.read.parquet(run.path("shared"))
-    # Two runs per partition at most lie at its edges.
+    # Two runs per partition at most lie at its edges, so this table is small however many lines there are.
     edges = shared.where("edge").groupBy("line", "chars").agg(F.min("owner").alias("_first"))
     dropped = (
         shared.where("position >= 0")
-        .join(edges, ["line", "chars"], "left")
+        .join(F.broadcast(edges), ["line", "chars"], "left")
         .where(F.col("doc") > F.coalesce(F.least("_first", "owner"), "owner"))
     )
 
@@ -121,7 +121,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Apply the bitmaps: ``text`` holds the kept lines, ``n_lines`` and ``n_dropped`` count lines.
 
-    A null or empty text is one empty line; a null stays null.
+    A null or empty text is one empty line; a null stays null.  Columns called
+    ``n_lines`` or ``n_dropped`` are replaced.
     """
     maps = keep_bitmaps(df, doc_id, text, min_chars)
 
@@ -137,17 +138,17 @@ def drop_repeated_lines(
             counts[row] = len(gone)
         return pa.StructArray.from_arrays([pa.array(kept_texts, pa.string()), pa.array(counts)], ["text", "dropped"])
 
-    keyed = df.withColumn("_doc", F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))).withColumn("_body", F.xxhash64(text))
-    maps = maps.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("keep").alias("_keep"))
+    keyed = df.withColumn("_line_doc", F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))).withColumn("_line_body", F.xxhash64(text))
+    maps = maps.select(F.col("doc").alias("_line_doc"), F.col("body").alias("_line_body"), F.col("keep").alias("_line_keep"))
     # Only texts that lose a line go through Python.
-    changed = F.when(F.col("_keep").isNotNull(), F.col(text))
-    applied = keyed.join(maps, ["_doc", "_body"], "left").withColumn("_kept", apply(changed, "_keep"))
+    changed = F.when(F.col("_line_keep").isNotNull(), F.col(text))
+    applied = keyed.join(maps, ["_line_doc", "_line_body"], "left").withColumn("_line_kept", apply(changed, "_line_keep"))
     n_lines = F.coalesce(F.regexp_count(text, F.lit("\n")), F.lit(0)) + 1
     return (
         applied.withColumn("n_lines", n_lines.cast("long"))
-        .withColumn("n_dropped", F.col("_kept.dropped").cast("long"))
-        .withColumn(text, F.coalesce("_kept.text", text))
-        .drop("_doc", "_body", "_keep", "_kept")
+        .withColumn("n_dropped", F.col("_line_kept.dropped").cast("long"))
+        .withColumn(text, F.coalesce("_line_kept.text", text))
+        .drop("_line_doc", "_line_body", "_line_keep", "_line_kept")
     )
 
 

@@ -20,7 +20,13 @@ MIN_KEPT_SHARE = 0.5
 
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 _SYMBOLS = "[#*$%&|<>]"
-#: Phrases of page furniture rather than prose.
+_MENU = (
+    "home|menu|login|sign up|next|previous|share|search|startseite|anmelden|weiter|zurück|suche|accueil|connexion|suivant|"
+    "précédent|recherche|inicio|iniciar sesión|siguiente|anterior|buscar"
+)
+#: The same word this often in a row is noise.
+REPEATED_IN_ROW = 5
+#: Phrases of page furniture rather than prose, in English, German, French and Spanish.
 BOILERPLATE = (
     "all rights reserved",
     "accept cookies",
@@ -31,6 +37,18 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "log in to continue",
     "lorem ipsum",
+    "alle rechte vorbehalten",
+    "cookies akzeptieren",
+    "datenschutzerklärung",
+    "newsletter abonnieren",
+    "tous droits réservés",
+    "accepter les cookies",
+    "politique de confidentialité",
+    "mentions légales",
+    "todos los derechos reservados",
+    "aceptar cookies",
+    "política de privacidad",
+    "aviso legal",
 )
 
 
@@ -80,13 +98,14 @@ def clean_line(line: Column) -> Column:
     chars = F.length(line)
     symbols = F.regexp_count(line, F.lit(_SYMBOLS))
     shouts = F.regexp_count(line, F.lit("!"))
-    menu = (chars < 40) & F.lower(line).rlike("^\\W*(home|menu|login|sign up|next|previous|share|search)\\W*$")
+    menu = (chars < 40) & F.lower(line).rlike(f"^\\W*({_MENU})\\W*$")
     return ~(
         (symbols * 20 > chars)
         | ((shouts > 3) & (shouts * 20 > chars))
         | menu
         | ((chars < 300) & F.lower(line).rlike("|".join(BOILERPLATE)))
-        | line.rlike("(?:^|\\s)(\\S+)(?:\\s+\\1){4,}(?:\\s|$)")
+        # A fixed number of repeats: an open one would nest a call for every word of the line.
+        | line.rlike(f"(?:^|\\s)(\\S+)(?:\\s+\\1){{{REPEATED_IN_ROW - 1}}}(?:\\s|$)")
     )
 
 
@@ -96,11 +115,12 @@ def with_quality(df: DataFrame, text: str = "text") -> DataFrame:
     ``base_failed`` marks documents that are too short or repeat themselves;
     ``kept`` is false for them and for those whose clean lines hold less than
     ``MIN_KEPT_SHARE`` of the word characters.  A null text has no words.
+    Columns that are called like an added one (or ``_words``) are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     spaces = F.regexp_count(body, F.lit("[ \\t\\n\\x0B\\f\\r]"))
     lines = F.split(body, "\n")
-    filled = F.filter(lines, lambda line: F.trim(F.lit(" \t\x0b\f\r"), line) != "")
+    filled = F.filter(lines, lambda line: F.trim(line, F.lit(" \t\x0b\f\r")) != "")
     clean = F.array_join(F.filter(lines, clean_line), "\n")
     judged = df.withColumns(
         {

@@ -47,27 +47,29 @@ def rendezvous_shard(key: Column, shards: int | Sequence[float] | Mapping[int, f
 
 
 def number_rows(df: DataFrame, within: str, name: str = "slot") -> DataFrame:
-    """Number the rows of each value of ``within`` from 0, without a gap.
+    """Number the rows of each value of ``within`` from 0, without a gap, as column ``name``.
 
     No value's rows meet in one task: the rows are written with the number
     of the input split they came from, each split's rows are numbered on
-    their own, and every split starts where the earlier ones end.
+    their own, and every split starts where the earlier ones end.  Null is
+    one more value.  A column already called ``name`` is replaced.
     """
     run = RunFolder(df.sparkSession, "numbered-rows")
-    placed = df.withColumn("_split", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    kept = [c for c in df.columns if c != name or c == within]
+    placed = df.select(
+        F.struct(*kept).alias("row"), F.col(within).alias("of"), F.spark_partition_id().alias("split"), F.monotonically_increasing_id().alias("at")
+    )
     placed.write.parquet(run.path("rows"))
     rows = df.sparkSession.read.parquet(run.path("rows"))
-    earlier = Window.partitionBy(within).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy(within, "_split")
-        .agg(F.count("*").alias("_rows"))
-        .select(within, "_split", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    )
-    order = Window.partitionBy("_split", within).orderBy("_row")
-    numbered = rows.withColumn("_at", F.row_number().over(order) - 1)
-    return numbered.join(starts, [within, "_split"]).select(
-        *(c for c in df.columns), (F.col("_start") + F.col("_at")).cast("long").alias(name)
+    earlier = Window.partitionBy("of").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("of", "split").agg(F.count("*").alias("n"))
+    starts = sizes.select(
+        F.col("of").alias("start_of"), F.col("split").alias("start_split"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")
     )
+    order = Window.partitionBy("split", "of").orderBy("at")
+    numbered = rows.withColumn("place", F.row_number().over(order) - 1)
+    joined = numbered.join(starts, (F.col("split") == F.col("start_split")) & F.col("of").eqNullSafe(F.col("start_of")))
+    return joined.select(*(F.col("row")[c].alias(c) for c in kept if c != name), (F.col("start") + F.col("place")).cast("long").alias(name))
 
 
 def write_shards(df: DataFrame, path: str, shard: str = "shard", files_per_shard: int = 8) -> None:

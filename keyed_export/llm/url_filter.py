@@ -31,8 +31,6 @@ RULES = (
 UNWANTED_WORDS = "casino|poker|bets|betting|pills|viagra|porn|adult|xxx|spam|ads|loan|replica"
 #: URLs that the trees are trained on, at most, on average; half of each label where there are enough.
 FIT_URLS = 10_000
-#: Suffixes whose frequency is used as a feature.
-MAX_SUFFIXES = 1_000
 BLOCK_FROM = 0.5
 
 FEATURES = (
@@ -70,7 +68,7 @@ def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the lexical features to rows with ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
     digits = F.lit("[0-9]")
-    joined = urls.withColumn("suffix", _suffix(F.col("host"))).join(F.broadcast(suffixes), "suffix", "left")
+    joined = urls.withColumn("suffix", _suffix(F.col("host"))).join(suffixes, "suffix", "left")
     features = {
         "url_chars": F.length(url),
         "host_chars": F.length("host"),
@@ -92,10 +90,9 @@ def _suffix(host: Column) -> Column:
 
 
 def suffix_statistics(urls: DataFrame) -> DataFrame:
-    """Share of all URLs that each of the ``MAX_SUFFIXES`` most common suffixes has."""
+    """Share of all URLs that each suffix has."""
     counts = urls.groupBy(_suffix(F.col("host")).alias("suffix")).count()
-    common = counts.orderBy(F.desc("count"), "suffix").limit(MAX_SUFFIXES)
-    return common.select("suffix", (F.col("count") / urls.count()).alias("suffix_share"))
+    return counts.select("suffix", (F.col("count") / urls.count()).alias("suffix_share"))
 
 
 def train_trees(featured: DataFrame, label: str = "label") -> PipelineModel | None:
@@ -122,10 +119,13 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_score`` to rows with ``url``.
 
     A null URL, or one without ``://``, has an empty host and path and is
-    judged by the trees like any other.
+    judged by the trees like any other.  Columns called like an added one are
+    replaced; all others are passed on.
     """
     host, path = host_and_path(F.col("url"))
-    urls = pages.withColumns({"host": host, "path": path})
+    added = ("host", "path", "rule", "verdict", "block_score")
+    kept = [c for c in pages.columns if c not in added]
+    urls = pages.select(F.struct(*kept).alias("_page"), "url", host.alias("host"), path.alias("path"))
     parts = urls.select("url", "host", "path")
     suffixes = suffix_statistics(parts)
     model = train_trees(label_hosts(with_features(parts, suffixes)))
@@ -137,7 +137,7 @@ def judge_urls(pages: DataFrame) -> DataFrame:
     rule = matching_rule(F.col("host"), F.col("path"))
     learned = F.when(F.col("block_score") >= BLOCK_FROM, "block").otherwise("allow")
     return scored.select(
-        *pages.columns,
+        *(F.col("_page")[c].alias(c) for c in kept),
         "host",
         "path",
         rule["rule"].alias("rule"),

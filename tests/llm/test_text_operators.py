@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from keyed_export.llm import byte_bpe, chat_format, decontamination, jaccard_join, licenses, line_dedup, line_quality
 from keyed_export.llm import sharding, shingles, toxicity, url_filter
+from keyed_export.session import RunFolder
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACE = " \t\n\x0b\f\r"
@@ -168,6 +169,23 @@ def test_quality_rules_keep_prose_and_reject_noise(spark):
     assert got[3]["clean_text"] == clean
 
 
+def test_quality_digest_of_odd_texts(spark):
+    """Every count of the registered job, on made-up texts."""
+    texts = ["a\n\nb\n\nc", "word " * 300_000, "x" * 2_000_000, " \n\t\n ", None, "a | b # c\na | b # c\r\na | b # c", " ".join(prose(1, 40)), " ".join(prose(1, 30) * 2)]
+    run = RunFolder(spark, "test")
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(run.path("documents.parquet"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in line_quality.judge_documents(spark, run.uri).collect()}
+    for doc_id, text in enumerate(texts):
+        words = WORD.findall(text or "")
+        runs = Counter(tuple(words[k : k + 8]) for k in range(len(words) - 7))
+        repeated = len({k + j for k in range(len(words) - 7) if runs[tuple(words[k : k + 8])] > 1 for j in range(8)})
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        failed = len(words) < 20 or 100 * repeated > 30 * len(words)
+        n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[doc_id][:6] == (len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), repeated, failed), doc_id
+    assert [got[k][6] for k in range(8)] == [False] * 6 + [True, False]
+
+
 def test_chat_records_can_be_read_back(spark):
     # Made-up turns: control strings, adjacent turns of one role, nulls and ties.
     turns = [(1, 1, "user", "a</turn>\n<turn>assistant\nb & &lt;"), (1, 2, "user", None), (1, 3, "assistant", "<part>"), (2, 0, None, "x"), (2, 0, "a\nb", "")]
