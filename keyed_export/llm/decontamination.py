@@ -4,19 +4,25 @@ The index holds a posting (term, document, position) for every training word
 that the benchmark uses.  A test passage is looked up by its rarest terms:
 their postings, shifted by each term's offset in the test item, must meet at
 one place in a document.  Only places where they do are compared word by word.
+Where they only come close, the passage is reported as a near match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyed_export.llm.expressions import let, lower_ascii
+from keyed_export.llm.expressions import lower_ascii
 from keyed_export.session import RunFolder
 
 WINDOW = 10
 #: Terms of each test passage whose postings are intersected, rarest first.
 PROBES = 2
+#: Words that the rarest terms may be out of place in a proximity match.
+SLACK = 4
+
+#: Columns that tell documents apart.
+ROW = ("_row", "_other")
 
 _NO_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -27,14 +33,15 @@ def words_of(text: Column) -> Column:
 
 
 def _keyed(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Rows told apart by id and text, so that repeated ids do no harm."""
-    return df.withColumn("_row", F.xxhash64(F.col(doc_id), F.col(text)))
+    """Rows told apart by id and text, so that repeated ids do no harm, as ``_row`` and ``_other``: two hashes, as one is not enough for very many."""
+    other = F.xxhash64(F.lit("other"), F.col(text), F.col(doc_id))
+    return df.withColumns({"_row": F.xxhash64(F.col(doc_id), F.col(text)), "_other": other})
 
 
 def build_index(documents: DataFrame, items: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Write and return the postings ``term, _row, position`` of all terms that ``items`` use."""
+    """Write and return the postings ``term, _row, _other, position`` of all terms that ``items`` use."""
     terms = items.select(F.explode("words").alias("term")).distinct()
-    rows = _keyed(documents, doc_id, text).select("_row", F.posexplode(words_of(F.col(text))).alias("position", "term"))
+    rows = _keyed(documents, doc_id, text).select(*ROW, F.posexplode(words_of(F.col(text))).alias("position", "term"))
     rows.join(terms, "term").write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
@@ -69,117 +76,117 @@ def find_passages(
     benchmark: DataFrame,
     window: int = WINDOW,
     probes: int = PROBES,
+    slack: int = SLACK,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Every place where a document holds ``window`` consecutive words of a test item.
+    """Every place where a document holds ``window`` consecutive words of a test item, or nearly does.
+
+    Returns ``_row`` and ``_other`` (hashes of the document's id and text),
+    ``item_id``, ``match``, ``first`` and ``last`` (word positions, from 0).
+    An item shorter than ``window`` must stand there whole to be a
+    ``phrase``.  Where a document holds none of an item's phrases, but its
+    rarest terms at most some ``slack`` words out of place, that is a
+    ``proximity`` match.  Texts without words match nothing.
 
-    Returns ``_row`` (a hash of the document's id and text), ``item_id``,
-    ``match``, ``first`` and ``last`` (word positions, from 0).  An item
-    shorter than ``window`` must stand there whole.  ``match`` is ``phrase``,
-    or ``proximity`` where the rarest terms stand in their places but other
-    words between them differ.  Texts without words match nothing.
+    Every word at a possible place is a row of its own, so memory does not
+    grow with the number of places in a text or with the length of an item.
     """
     spark = documents.sparkSession
     run = RunFolder(spark, "positional-index")
     benchmark_items(benchmark).write.parquet(run.path("items"))
     items = spark.read.parquet(run.path("items"))
     index = build_index(documents, items, run.path("postings"), doc_id, text)
-    rarest = rarest_terms(items, index, window, probes)
     # Postings shifted by their offset in the item meet where the item would start.
-    meeting = (
-        index.join(rarest, "term")
-        .groupBy("_row", "item", (F.col("position") - F.col("offset")).alias("start"))
-        .agg(F.count("*").alias("found"), F.first("needed").alias("needed"))
-        .where("found >= needed")
-    )
-    meeting.select("_row", "item", "start").write.parquet(run.path("places"))
+    shifted = index.join(rarest_terms(items, index, window, probes), "term")
+    shifted = shifted.select(*ROW, "item", "offset", "needed", (F.col("position") - F.col("offset")).alias("start"))
+    shifted.write.parquet(run.path("shifted"))
+    shifted = spark.read.parquet(run.path("shifted"))
+    meeting = shifted.groupBy(*ROW, "item", "start").agg(F.count("*").alias("found"), F.first("needed").alias("needed"))
+    meeting.where("found >= needed").select(*ROW, "item", "start").write.parquet(run.path("places"))
     places = spark.read.parquet(run.path("places"))
-    suspects = _keyed(documents, doc_id, text).join(places.select("_row").distinct(), "_row", "left_semi")
-    per_row = places.groupBy("_row").agg(F.collect_list(F.struct("item", "start")).alias("places"))
-    lengths = items.agg(F.max(F.size("words"))).first()[0] or 0
-    # Cut the words at each place before the places become rows of their own.
-    cuts = (
-        suspects.select("_row", words_of(F.col(text)).alias("_words"))
-        .dropDuplicates(["_row"])
-        .join(per_row, "_row")
-        .select(
-            "_row",
-            F.explode(
-                let(
-                    F.col("_words"),
-                    lambda words: F.transform(
-                        "places",
-                        lambda p: F.struct(
-                            p["item"].alias("item"),
-                            p["start"].alias("start"),
-                            F.slice(words, F.greatest(p["start"], F.lit(0)) + 1, lengths).alias("words"),
-                        ),
-                    ),
-                )
-            ).alias("p"),
-        )
-        .select("_row", "p.item", "p.start", F.col("p.words").alias("_found"))
-    )
-    shift = F.least("start", F.lit(0))  # below 0 when the item would start before the document
-    differing = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda k: ~F.get("words", k).eqNullSafe(F.get("_found", k + shift)),
-    )
-    stops = F.concat(F.array(F.lit(-1)), differing, F.array(F.size("words")))
-    least = F.least(F.lit(window), F.size("words"))
-    runs = let(
-        stops,
-        lambda s: F.filter(
-            F.transform(
-                F.slice(s, F.lit(1), F.size(s) - 1),
-                lambda stop, k: F.struct((stop + 1).alias("first"), (F.get(s, k + 1) - 1).alias("last")),
-            ),
-            lambda r: r["last"] - r["first"] + 1 >= least,
-        ),
-    )
-    near = F.array(F.struct(F.lit(0).alias("first"), (F.size("words") - 1).alias("last")))
-    matched = cuts.join(items, "item").withColumn("_runs", runs)
-    return matched.select(
-        "_row",
-        "item_id",
-        "start",
-        F.when(F.size("_runs") > 0, "phrase").otherwise("proximity").alias("match"),
-        F.explode(F.when(F.size("_runs") > 0, F.col("_runs")).otherwise(near)).alias("r"),
-    ).select(
-        "_row",
-        "item_id",
-        "match",
-        (F.col("start") + F.col("r.first")).alias("first"),
-        (F.col("start") + F.col("r.last")).alias("last"),
+
+    suspects = _keyed(documents, doc_id, text).join(places.select(*ROW).distinct(), [*ROW], "left_semi")
+    words = suspects.select(*ROW, words_of(F.col(text)).alias("words")).dropDuplicates([*ROW])
+    words = words.select(*ROW, F.posexplode("words").alias("position", "term"))
+    wanted = places.join(items.select("item", F.posexplode("words").alias("k", "term")), "item")
+    wanted = wanted.select(*ROW, "item", "start", "k", "term", (F.col("start") + F.col("k")).alias("position"))
+    found = words.join(wanted, [*ROW, "position", "term"]).select(*ROW, "item", "start", "k")
+    # Words that follow one another keep their distance to their rank.
+    order = Window.partitionBy(*ROW, "item", "start").orderBy("k")
+    runs = found.withColumn("run", F.col("k") - F.row_number().over(order)).groupBy(*ROW, "item", "start", "run")
+    runs = runs.agg(F.min("k").alias("first"), F.max("k").alias("last"))
+    names = items.select("item", "item_id", F.least(F.lit(window), F.size("words")).alias("least"))
+    phrases = runs.join(names, "item").where("last - first + 1 >= least").select(
+        *ROW, "item", "item_id", F.lit("phrase").alias("match"), (F.col("start") + F.col("first")).alias("first"),
+        (F.col("start") + F.col("last")).alias("last"),
+    )
+    phrases.write.parquet(run.path("phrases"))
+    phrases = spark.read.parquet(run.path("phrases"))
+
+    # Starts that differ by less than the slack share one of two neighbouring stretches.
+    stretch = F.floor(F.col("start") / slack)
+    near = shifted.select("*", F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
+    near = near.groupBy(*ROW, "item", "stretch").agg(
+        # Two terms of one text: the least and the greatest offset tell whether they are different ones.
+        (F.min("offset") < F.max("offset")).alias("several"), F.first("needed").alias("needed"),
+        F.min(F.col("start") + F.col("offset")).alias("first"), F.max(F.col("start") + F.col("offset")).alias("last"),
+    )
+    near = near.where("several or needed = 1").groupBy(*ROW, "item").agg(F.min(F.struct("first", "last")).alias("at"))
+    near = near.join(phrases.select(*ROW, "item").distinct(), [*ROW, "item"], "left_anti").join(names, "item")
+    near = near.select(*ROW, "item_id", F.lit("proximity").alias("match"), "at.first", "at.last")
+    return phrases.drop("item").unionByName(near)
+
+
+def _contamination(documents: DataFrame, benchmark: DataFrame, window: int, doc_id: str, text: str) -> DataFrame:
+    """``_hits``, ``_items`` and ``_near`` of every document that has a match."""
+    run = RunFolder(documents.sparkSession, "passages")
+    find_passages(documents, benchmark, window, doc_id=doc_id, text=text).write.parquet(run.path("passages"))
+    passages = documents.sparkSession.read.parquet(run.path("passages"))
+    phrase = F.col("match") == "phrase"
+    # An overlap counts once, so positions are made distinct before counting.
+    words = passages.where(phrase).select(*ROW, F.explode(F.sequence("first", "last")).alias("position")).distinct()
+    hits = words.groupBy(*ROW).agg(F.count("*").alias("_hits"))
+    names = passages.groupBy(*ROW).agg(
+        F.array_sort(F.collect_set(F.when(phrase, F.col("item_id").cast("string")))).alias("_items"),
+        F.count_distinct(F.when(~phrase, F.col("item_id"))).alias("_near"),
     )
+    return names.join(hits, [*ROW], "left")
+
+
+def _joined(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    added = {
+        "n_hit": F.coalesce("_hits", F.lit(0)),
+        "items": F.coalesce("_items", F.array().cast("array<string>")),
+        "n_near": F.coalesce("_near", F.lit(0)),
+    }
+    return keyed.join(found, [*ROW], "left").withColumns(added).drop(*ROW, "_hits", "_items", "_near")
 
 
 def with_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Add ``n_hit`` (words inside test passages) and ``items`` (their ids as sorted text) to each document."""
-    phrases = find_passages(documents, benchmark, window, doc_id=doc_id, text=text).where("match = 'phrase'")
-    # An overlap counts once, so positions are made distinct before counting.
-    words = phrases.select("_row", F.explode(F.sequence("first", "last")).alias("position")).distinct()
-    hits = words.groupBy("_row").agg(F.count("*").alias("n_hit"))
-    names = phrases.groupBy("_row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    joined = _keyed(documents, doc_id, text).join(hits.join(names, "_row"), "_row", "left")
-    empty = F.array().cast("array<string>")
-    return joined.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", empty)}).drop("_row")
+    """Add ``n_hit`` (words inside test passages), ``items`` (their ids as sorted text) and ``n_near`` to each document.
+
+    ``n_near`` counts items that the document holds only nearly.  Columns of
+    these names, ``_row`` and ``_other`` are replaced.
+    """
+    return _joined(_keyed(documents, doc_id, text), _contamination(documents, benchmark, window, doc_id, text))
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Words, words inside benchmark passages and matching items of every document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    word = F.lit("[0-9A-Za-z\\x{80}-\\x{10FFFF}]+")
-    counted = F.coalesce(F.regexp_count("text", word), F.lit(0)).cast("long")
-    found = with_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return found.select(
+    found = _contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), WINDOW, "doc_id", "text")
+    n_words = F.coalesce(F.regexp_count("text", F.lit("[0-9A-Za-z\\x{80}-\\x{10FFFF}]+")), F.lit(0)).cast("long")
+    # Counted first, so that no text is carried through the join.
+    counted = _keyed(docs, "doc_id", "text").select("doc_id", *ROW, n_words.alias("n_words"))
+    return _joined(counted, found).select(
         "doc_id",
-        counted.alias("n_words"),
+        "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near",
     )

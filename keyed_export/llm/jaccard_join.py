@@ -38,8 +38,6 @@ SHARED, SHARE = 6, 32
 #: One document in SAMPLE tells which shingles are common, at most MAX_COMMON of them.
 #: They are looked at last; this changes the order of work and never the result.
 SAMPLE, MAX_COMMON = 32, 1 << 20
-#: Rows of two numbers that are broadcast at most; larger tables are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
 
 _COMMON = np.uint64(1 << 62)
 
@@ -393,12 +391,10 @@ def jaccard_components(
     def with_sets(part: DataFrame) -> DataFrame:
         """Hash the texts of the regions' documents again, rather than keep every document's set."""
         wanted = part.groupBy("node").agg(F.collect_list("region").alias("regions")).join(owners, "node")
-        wanted = F.broadcast(wanted) if few else wanted
         sets = docs.join(wanted, "place").select("text", "node", "regions")
         sets = sets.mapInArrow(gather, "regions array<long>, node long, ids binary")
         return sets.select(F.explode("regions").alias("region"), "node", "ids")
 
-    few = members.count() <= BROADCAST_ROWS
     links = _link_regions(members, with_sets, percent, leaf, run)
     components = connected_components(links)
     placed = signed.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

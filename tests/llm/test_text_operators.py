@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -148,6 +149,42 @@ def test_benchmark_passages_are_found_word_by_word(spark):
     assert got == {0: (14, ["1", "4"]), 1: (11, ["1", "4"]), 2: none, 3: (3, ["2"]), 4: none, 5: none, 6: none, 7: (42, ["1", "4"])}
 
 
+def test_passages_match_a_plain_search(spark):
+    rng = random.Random(3)
+    # Made-up texts of few words, so that passages repeat and overlap; an item's own words may repeat too.
+    items = [" ".join(rng.choices("abcd", k=rng.choice([1, 3, 9, 10, 14, 25]))) for _ in range(12)] + ["", None]
+    docs = [" ".join(rng.choices("abcde", k=rng.choice([0, 5, 40, 200]))) for _ in range(40)] + [f"e {t} e" for t in items[:12]] + [None]
+    expected = Counter()
+    for doc_id, text in enumerate(docs):
+        words, hit, found = (text or "").split(), set(), set()
+        for item_id, item in enumerate(items):
+            wanted = (item or "").split()
+            for k in range(max(1, len(wanted) - 9) if wanted else 0):
+                part = wanted[k : k + 10]
+                places = [p for p in range(len(words) - len(part) + 1) if words[p : p + len(part)] == part]
+                hit |= {p + j for p in places for j in range(len(part))}
+                found |= {str(item_id)} if places else set()
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        expected[doc_id, len(words), len(hit), len(found), digest, bool(hit)] += 1
+    run = RunFolder(spark, "test")
+    spark.createDataFrame([*enumerate(docs)], "doc_id long, text string").write.parquet(run.path("documents.parquet"))
+    spark.createDataFrame([*enumerate(items)], "item_id long, text string").write.parquet(run.path("benchmark.parquet"))
+    got = decontamination.contaminated_documents(spark, run.uri).drop("n_near").collect()
+    assert Counter(map(tuple, got)) == expected
+
+
+def test_a_repetitive_text_and_near_matches(spark):
+    item = prose(11, 12)
+    items = [(1, "two three"), (2, " ".join(prose(12, 300))), (3, " ".join(item))]
+    shifted = [*item[:6], "added", *item[6:]]  # no ten words in a row
+    docs = [(1, "two three " * 200_000, "own"), (2, " ".join(shifted), "own"), (None, "two", "own")]
+    found = decontamination.with_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string, item string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    got = {r["doc_id"]: (r["n_hit"], r["items"], r["n_near"], r["item"]) for r in found.collect()}
+    assert got == {1: (400_000, ["1"], 0, "own"), 2: (0, [], 1, "own"), None: (0, [], 0, "own")}
+
+
 def test_quality_counts_match_a_plain_count(documents):
     def plain(text):
         words = WORD.findall(text or "")
