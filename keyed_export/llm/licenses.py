@@ -11,6 +11,7 @@ known family are reported as ``unknown``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,37 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
     "bsd": (
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -53,12 +85,22 @@ NOTICES = {
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
 }
 UNKNOWN, NONE = "unknown", "none"
+#: A notice that names its licence by one of these words is confirmed only by a text that has the word as well.
+_NAMES = "apache mit gnu cc creative bsd mozilla isc".split()
+#: What tells the licences of one group apart; a text must have exactly those that the notice has.
+_TERMS = "lesser affero noncommercial noderivatives sharealike".split() + ["by nc", "by nd", "by sa", "nc nd", "nc sa"]
+#: Without one of these a text is no notice of an unknown licence.
+_LICENCE_WORDS = "license licence licenses licences lizenz licencia".split()
+#: A text is no notice where one of the first stands up to three words before one of the second.
+_DENIALS, _GRANTS = "not never no nicht kein pas".split(), "licensed released available distributed under".split()
 #: Made-up licence names for training the class of unknown licences.
 _OTHER_NAMES = "Foobar Acme Zenith Orchid Granite Harbor Lumen Quartz Willow Falcon".split()
 #: Ordinary paragraphs taken for training, at most, and variations of each notice.
 FIT_PARAGRAPHS, VARIATIONS = 2_000, 60
 #: Share of a notice's word pairs that a paragraph must hold to confirm the family.
 CONFIRM = 0.5
+#: Classes that a text may be confirmed as, the most probable ones.
+LIKELIEST = 4
 #: Precision on held-out variations that the least accepted probability is chosen for.
 PRECISION = 0.99
 #: A window takes in further lines of its paragraph until it has as many words as the longest notice.
@@ -68,6 +110,29 @@ _SEPARATORS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _LINE_END = byte_table(b"\n")
 
 
+@dataclass(frozen=True)
+class Notice:
+    """A standard notice: its class, word pairs, and the names and terms that a like text must have."""
+
+    label: int
+    pairs: np.ndarray
+    names: np.ndarray
+    terms: np.ndarray
+
+
+@cache
+def _sorted_hashes(phrases: tuple[str, ...]) -> np.ndarray:
+    """Hashes of words or word pairs, in ascending order."""
+    words = words_of(pa.array(phrases, pa.string()), _SEPARATORS)
+    pairs, _, owners = combine(words, 2)
+    single = ~np.isin(words.texts, owners)
+    return np.sort(np.r_[words.hashes[single], pairs])
+
+
+def _hashes(phrases: list[str]) -> np.ndarray:
+    return _sorted_hashes(tuple(phrases))
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Classes, feature hashes in ascending order, their weights, and the notices' word pairs."""
@@ -77,7 +142,7 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     threshold: float
-    notices: tuple[tuple[int, np.ndarray], ...]
+    notices: tuple[Notice, ...]
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +203,10 @@ def train_model(ordinary: list[str], seed: int = 11) -> LicenceModel:
     notices = []
     for label, family in enumerate(NOTICES):
         for notice in NOTICES[family]:
-            notices.append((label, np.unique(combine(words_of(pa.array([notice]), _SEPARATORS), 2)[0])))
+            words = words_of(pa.array([notice]), _SEPARATORS)
+            pairs = np.unique(combine(words, 2)[0])
+            names, terms = np.intersect1d(words.hashes, _hashes(_NAMES)), np.intersect1d(np.r_[words.hashes, pairs], _hashes(_TERMS))
+            notices.append(Notice(label, pairs, names, terms))
     return LicenceModel(classes, features, weights, bias, float(steps[0]) if steps else 0.95, tuple(notices))
 
 
@@ -155,6 +223,23 @@ def _summed_weights(model: LicenceModel, hashes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _denied(words: np.ndarray) -> bool:
+    """Whether the words say that something is not licensed so."""
+    denials, grants = (np.flatnonzero(np.isin(words, _hashes(w))) for w in (_DENIALS, _GRANTS))
+    steps = grants[:, None] - denials[None, :]
+    return bool(((steps > 0) & (steps <= 3)).any())
+
+
+def _confirmed(words: np.ndarray, pairs: np.ndarray, labels: np.ndarray, model: LicenceModel) -> tuple[float, int]:
+    """The greatest share of a notice's word pairs that the words hold, and its class, among the likeliest classes."""
+    own, terms = np.unique(pairs), np.intersect1d(np.r_[words, pairs], _hashes(_TERMS))
+    best = (0.0, -1)
+    for notice in model.notices:
+        if notice.label in labels and np.isin(notice.names, words).all() and np.array_equal(notice.terms, terms):
+            best = max(best, (float(np.isin(notice.pairs, own).mean()), notice.label))
+    return best
+
+
 def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     words = words_of(texts, _SEPARATORS, _LINE_END)
@@ -166,7 +251,7 @@ def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
     by_word, by_pair = _summed_weights(model, words.hashes), _summed_weights(model, pairs)
     lines, starts = np.unique((words.texts << 32) | words.clauses, return_index=True)
     ends = np.r_[starts[1:], len(words.hashes)]
-    none = model.classes.index(NONE)
+    none, licence_words = model.classes.index(NONE), _hashes(_LICENCE_WORDS)
     windows: dict[int, list[tuple]] = {}
     first, size = np.arange(len(lines)), 1
     while len(first):
@@ -176,14 +261,16 @@ def _find_in_slice(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
         odds /= odds.sum(axis=1, keepdims=True)
         best = odds.argmax(axis=1)
         for k in np.flatnonzero(best != none).tolist():
-            own = np.unique(pairs[a[k] : b[k] - 1])
-            alike = max((np.isin(n, own).mean() for label, n in model.notices if label == best[k]), default=0.0)
-            sure = bool(odds[k, best[k]] >= model.threshold and alike >= CONFIRM)
-            if sure or 1 - odds[k, none] >= model.threshold:
+            likely = 1 - odds[k, none]
+            if likely < model.threshold or _denied(words.hashes[a[k] : b[k]]):
+                continue
+            alike, label = _confirmed(words.hashes[a[k] : b[k]], pairs[a[k] : b[k] - 1], np.argsort(-odds[k])[:LIKELIEST], model)
+            sure = alike >= CONFIRM
+            if sure or np.isin(words.hashes[a[k] : b[k]], licence_words).any():
                 # Confirmed windows come first, those that hold most of a notice before others, then short ones.
                 rank = (not sure, -alike if sure else 0.0, size, int(first[k]))
-                family = model.classes[best[k]] if sure else UNKNOWN
-                windows.setdefault(int(lines[first[k]] >> 32), []).append((rank, family, round(float(odds[k, best[k]]), 9)))
+                family = model.classes[label] if sure else UNKNOWN
+                windows.setdefault(int(lines[first[k]] >> 32), []).append((rank, family, round(float(likely), 9)))
         # Windows go on to the next line of their paragraph while they are shorter than a notice may be.
         first = first[(b - a < WINDOW_WORDS) & (first + size < len(lines))]
         first = first[lines[first + size] == lines[first + size - 1] + 1]
@@ -229,10 +316,10 @@ def with_licences(df: DataFrame, model: LicenceModel, text: str = "text", name:
 
 
 def ordinary_paragraphs(docs: DataFrame, text: str = "text") -> list[str]:
-    """Up to ``FIT_PARAGRAPHS`` first paragraphs that name no licence."""
+    """Up to ``FIT_PARAGRAPHS`` first paragraphs that name no licence, the same ones on every run."""
     first = F.substring(F.split(F.col(text), "\n", 2)[0], 1, 2_000)
     plain = docs.select(first.alias("p")).where("p <> '' and not lower(p) rlike 'licen[sc]e|copyright|permission'")
-    return [row["p"] for row in plain.limit(FIT_PARAGRAPHS).collect()]
+    return [row["p"] for row in plain.orderBy(F.xxhash64("p"), "p").limit(FIT_PARAGRAPHS).collect()]
 
 
 def scan_documents(spark: SparkSession, tables: str) -> DataFrame:

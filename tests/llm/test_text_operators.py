@@ -283,6 +283,25 @@ def test_licences_are_named_and_unknown_ones_reported():
     assert [[(n["line"], n["family"]) for n in notices] for notices in found] == [[(1, "apache"), (3, "mit")], [], [], [(0, "unknown")]]
 
 
+def test_licences_of_one_group_are_told_apart():
+    model = licenses.train_model([" ".join(prose(k, 20)) for k in range(200)])
+    expected = {
+        "This photo is licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["cc-by-nd"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc-sa"],
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["lgpl"],
+        "This tool is licensed under the GNU Affero General Public License, version 3.": ["agpl"],
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+        "Released under the ISC License.": ["isc"],
+        "Released under the BSD License.": ["bsd"],
+        "It is not released under the MIT License.": [],
+        "He was licensed under the state board.": [],
+    }
+    found = licenses.find_notices(pa.array(expected), model)
+    assert {t: [n["family"] for n in notices] for t, notices in zip(expected, found, strict=True)} == expected
+
+
 def test_wrapped_licence_headers_are_named():
     model = licenses.train_model([" ".join(prose(k, 20)) for k in range(200)])
     mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
