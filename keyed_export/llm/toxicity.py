@@ -32,16 +32,18 @@ INSULT_TERMS = (
     "idiot moron stupid loser scum trash pathetic worthless disgusting clown imbecile dumbass "
     "vollidiot dummkopf abschaum versager imbécile crétin connard ordure estúpido imbécil basura idiota"
 ).split()
+#: Insults that are also plain words; they need somebody who is addressed.
+AMBIGUOUS_TERMS = "loser trash clown ordure basura".split()
 THREAT_TERMS = "kill hurt destroy beat strangle töten umbringen verprügeln tuer frapper matar golpear".split()
 #: Forms that a threat is aimed at when they follow it closely, and those that may also stand before it.
-AIMED_AFTER = "you u toi usted ustedes".split()
+AIMED_AFTER = "you u your toi ton ta tes usted ustedes dein deine deinen deiner".split()
 AIMED_AROUND = "dich euch te vous".split()
-TARGET_TERMS = "you your you're u he she they du ihr dich euch tu toi vous tú usted ustedes vosotros".split()
+TARGET_TERMS = "you your you're u du ihr dich euch tu toi vous tú usted ustedes vosotros".split()
 NEGATION_TERMS = "not never isn't aren't don't kein keine niemals jamais nunca tampoco".split()
 REPORT_TERMS = "said says told wrote quoted claimed called sagte schrieb dit écrit disait dijo escribió".split()
 
 #: Log odds given to a listed term that the labels say nothing about.
-LISTED_WEIGHT = 4.0
+LISTED_WEIGHT, AMBIGUOUS_WEIGHT = 4.0, 2.8
 #: Labelled documents with a listed term from which on the labels alone decide its weight.
 LEAST_SEEN = 5
 #: The strongest term of a text counts in full, each further one a FADE-th of the one before.
@@ -51,9 +53,8 @@ FADE = 10.0
 PRIOR = -2.5
 #: Labelled documents that term weights are learned from, at most, on average.
 FIT_DOCUMENTS = 20_000
-#: Learned terms kept, those with the most evidence first.
-MAX_TERMS = 5_000
 #: A learned term's least log odds and, of the toxic documents, the least share that has it.
+#: The share also bounds how many terms there can be.
 LEAST_ODDS, LEAST_SHARE = 3.5, 0.01
 THRESHOLD = 0.7
 
@@ -120,6 +121,8 @@ def lexicon(learned: dict[int, float] | None = None) -> Lexicon:
     ):
         for key in words_of(pa.array(terms), _SEPARATORS).hashes.tolist():
             entries[key] = (kind, LISTED_WEIGHT if kind in (INSULT, THREAT) else 0.0)
+    for key in words_of(pa.array(AMBIGUOUS_TERMS), _SEPARATORS).hashes.tolist():
+        entries[key] = (INSULT, AMBIGUOUS_WEIGHT)
     for key, weight in (learned or {}).items():
         kind = entries.get(key, (INSULT,))[0]
         if kind in (INSULT, THREAT):
@@ -184,7 +187,7 @@ def _score_slice(texts: pa.Array, terms: Lexicon) -> tuple[np.ndarray, np.ndarra
         clauses[text] += 1
     evidence = np.zeros(len(texts))
     for text, found in weights.items():
-        evidence[text] = sum(w / FADE**k for k, w in enumerate(sorted(found, reverse=True)[:20]))
+        evidence[text] = sum(w * FADE**-k for k, w in enumerate(sorted(found, reverse=True)))
     return 1 / (1 + np.exp(-np.minimum(PRIOR + evidence, 30.0))), clauses
 
 
@@ -193,9 +196,9 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
 
     Counts each word once per document, and threats only where they are aimed
     at somebody.  The cautious estimate takes one standard deviation from the
-    toxic and adds one to the other count.  The result holds at most
-    ``MAX_TERMS`` words, and also the listed insults and threats that enough
-    documents have: those that clean documents use as well get a low weight.
+    toxic and adds one to the other count.  The result also holds the listed
+    insults and threats that enough documents have: those that clean
+    documents use as well get a low weight.
     """
     listed, threats = (words_of(pa.array(t), _SEPARATORS).hashes for t in (INSULT_TERMS + THREAT_TERMS, THREAT_TERMS))
 
@@ -235,9 +238,7 @@ def learn_terms(labelled: DataFrame, text: str = "text", label: str = "toxic") -
     weight = F.when(marking, F.least(odds, F.lit(8.0))).otherwise(F.greatest(F.least(plain, F.lit(LISTED_WEIGHT)), F.lit(0.0)))
     found = (
         counts.where(marking | known_term)
-        .select("word", weight.alias("weight"), known_term.alias("listed"), (odds * F.col("bad")).alias("evidence"))
-        .orderBy(F.desc("listed"), F.desc("evidence"), "word")
-        .limit(MAX_TERMS + len(listed))
+        .select("word", weight.alias("weight"))
     )
     return {row["word"] % (1 << 64): row["weight"] for row in found.collect()}
 
