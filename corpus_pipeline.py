@@ -52,14 +52,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) ->
     Rows that repeat both id and text are one document; rows that share only
     an id are several.
     """
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumns({"_row": F.xxhash64("doc_id", "text"), "_other": F.xxhash64("text", "doc_id")})
     groups = jaccard_components(keyed, "_row", size=NEAR_WORDS, percent=NEAR_PERCENT).select("_row", "component_id")
     ids = keyed.select("_row", "doc_id").distinct()
     # Rows without an id come last.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
     kept = keyed.join(first.select("first._row"), "_row", "left_semi")
-    return kept.dropDuplicates(["_row"]).select(docs.columns)
+    return kept.dropDuplicates(["_row", "_other"]).select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
