@@ -391,7 +391,8 @@ def jaccard_components(
     def with_sets(part: DataFrame) -> DataFrame:
         """Hash the texts of the regions' documents again, rather than keep every document's set."""
         wanted = part.groupBy("node").agg(F.collect_list("region").alias("regions")).join(owners, "node")
-        sets = docs.join(wanted, "place").select("text", "node", "regions")
+        # Merged at every size: the list of wanted texts grows with the corpus, and a merge can spill.
+        sets = docs.join(wanted.hint("merge"), "place").select("text", "node", "regions")
         sets = sets.mapInArrow(gather, "regions array<long>, node long, ids binary")
         return sets.select(F.explode("regions").alias("region"), "node", "ids")
 
