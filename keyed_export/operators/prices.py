@@ -47,12 +47,9 @@ def price_codes(codes: DataFrame, price_changes: DataFrame) -> DataFrame:
     price change, and price changes of groups without codes, are left out.
     """
     latest = price_changes.groupBy(*GROUP).agg(F.max(_price()).alias("_price"))
-    priced = join_per_group(codes.select(*GROUP, VALUE), latest)
-    return (
-        priced.groupBy(*GROUP, VALUE)
-        .agg(F.first("_price").alias("_price"))
-        .select(*GROUP, VALUE, "_price.price_cents", "_price.price_change_id", "_price.effective_ts")
-    )
+    # Repeats go before the prices come in: numbers alone are told apart by hash, without sorting a task's rows.
+    priced = join_per_group(codes.select(*GROUP, VALUE).distinct(), latest)
+    return priced.select(*GROUP, VALUE, "_price.price_cents", "_price.price_change_id", "_price.effective_ts")
 
 
 def price_joined_codes(periods: DataFrame, price_changes: DataFrame, match_seconds: int = MATCH_SECONDS) -> DataFrame:

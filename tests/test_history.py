@@ -85,6 +85,16 @@ def test_prices_of_new_codes_match_a_replay(spark):
     assert [(*r[:5], utc(r[5])) for r in prices.price_codes(codes, priced).collect()] == [(1, 1, 5, last[2], last[1], last[0])]
 
 
+def test_codes_are_priced_without_sorting_them(spark):
+    codes = spark.range(3).selectExpr("id AS LocNbr", "id AS DeptNbr", "id AS SkuUpcNbr")
+    changes = spark.range(3).selectExpr(
+        "id AS LocNbr", "id AS DeptNbr", "timestamp_seconds(id) AS effective_ts", "id AS price_change_id", "id AS price_cents"
+    )
+    plan = prices.price_codes(codes, changes)._jdf.queryExecution().sparkPlan().toString()
+    per_code = [line for line in plan.splitlines() if "Aggregate(" in line and "SkuUpcNbr" in line]
+    assert per_code and not any("SortAggregate" in line for line in per_code)
+
+
 def test_missed_days_hold_the_catalog_of_their_start(spark, scratch):
     catalog, _ = made_up(1)
     catalog = [row for row in catalog if None not in row]
