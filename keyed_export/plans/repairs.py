@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyed_export.files import join, qualify, resolve
 from keyed_export.functions.columns import composite_key, output_path
@@ -25,6 +26,9 @@ from keyed_export.operators.validation import export_rows
 from keyed_export.plans.export import export_dated_counts
 from keyed_export.session import RunFolder
 
+#: Tasks per core that read rewritten files back.
+READS_PER_CORE = 4
+
 
 def outdated_files(counts: DataFrame, changes: DataFrame, listing: DataFrame) -> DataFrame:
     """Export files whose rows, as known when they were written, were not the true ones.
@@ -38,10 +42,13 @@ def outdated_files(counts: DataFrame, changes: DataFrame, listing: DataFrame) ->
     it can differ; their states are replayed and no others.
     """
     named = export_files(listing).filter(F.col("path") == output_path(F.col("folder"), composite_key()))
-    files = named.select(F.col("folder").alias("run_date"), *GROUP, F.col("modified_ts").alias("written_at"))
+    file = F.struct(F.col("folder").alias("run_date"), F.col("modified_ts").alias("written_at"))
+    # One row per group, however many days are listed, because the join repeats this side.
+    files = named.groupBy(*GROUP).agg(F.collect_list(file).alias("_files"))
     feed = usable_changes(changes, "ingest_ts")
     committed = F.col("commit_ts") <= F.col("written_at")
-    late = join_per_group(feed.filter("ingest_ts > commit_ts"), files).filter(committed & (F.col("ingest_ts") > F.col("written_at")))
+    missed = F.filter("_files", lambda f: (F.col("commit_ts") <= f["written_at"]) & (F.col("ingest_ts") > f["written_at"]))
+    late = join_per_group(feed.filter("ingest_ts > commit_ts"), files).select(*TRIPLE, F.inline(missed))
     suspects = late.select("run_date", "written_at", *TRIPLE).distinct()
     change = F.struct("commit_ts", "change_id", "op")
     states = (
@@ -64,17 +71,26 @@ def outdated_files(counts: DataFrame, changes: DataFrame, listing: DataFrame) ->
     )
 
 
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """The whole content of the files that ``path`` names under ``root``, one file at a time."""
+def with_contents(files: DataFrame, root: str) -> DataFrame:
+    """``files`` with the whole ``content`` of the file that ``path`` names under ``root``, null where ``n_bytes`` is.
+
+    The rows are dealt over the tasks before the files are read, one at a
+    time, and no step follows in which contents would be moved.
+    """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"]:
-                fs, source = resolve(join(root, path))
-                with fs.open_input_stream(source) as stream:
-                    yield pd.DataFrame({"path": [path], "content": [stream.read().decode("utf-8")]})
+            for i, (path, size) in enumerate(zip(batch["path"].to_pylist(), batch["n_bytes"].to_pylist())):
+                content = None
+                if size is not None:
+                    fs, source = resolve(join(root, path))
+                    with fs.open_input_stream(source) as stream:
+                        content = stream.read().decode("utf-8")
+                yield batch.slice(i, 1).append_column("content", pa.array([content], pa.string()))
 
-    return paths.select("path").mapInPandas(read, "path string, content string")
+    tasks = READS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    schema = T.StructType([*files.schema.fields, T.StructField("content", T.StringType())])
+    return files.repartition(tasks, "path").mapInArrow(read, schema)
 
 
 def repair_late_changes(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, listing: DataFrame, dest: str) -> DataFrame:
@@ -100,7 +116,8 @@ def repair_late_changes(spark: SparkSession, snapshot: DataFrame, changes: DataF
     rows = before.unionByName(after).groupBy("run_date", *TRIPLE).agg(F.max("copies").alias("copies"), F.max("_change").alias("_change"))
     true_rows = rows.select("run_date", *TRIPLE, copies_after(F.col("copies"), F.col("_change.op")).alias("copies"))
     written = export_dated_counts(true_rows, dest)
-    return outdated.join(read_files(written, dest), "path", "left").select("path", "n_missing", "n_surplus", "content")
+    files = outdated.select("path", "n_missing", "n_surplus").join(written.select("path", "n_bytes"), "path", "left")
+    return with_contents(files, dest).drop("n_bytes")
 
 
 _CHANGE = "struct<commit_ts:timestamp,change_id:bigint,op:string>"

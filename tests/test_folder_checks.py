@@ -78,6 +78,14 @@ def test_only_outdated_files_are_rewritten(spark, scratch):
     assert sum(len(files) for _, _, files in os.walk(scratch)) == listing.count()
 
 
+def test_contents_of_repaired_files_do_not_pass_through_a_join(spark, scratch):
+    listing = destination(spark, scratch)
+    catalog = spark.createDataFrame([(1, d, 5) for d in (1, 1, 2, 3, 4)], TRIPLE)
+    repaired = repair_late_changes(spark, catalog, late_feed(spark), listing, scratch)
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[: plan.index("MapIn")]
+
+
 def test_a_null_in_the_catalog_changes_nothing(spark, scratch):
     listing = destination(spark, scratch)
     catalog = spark.createDataFrame([(1, 1, 5), (1, None, 5)], TRIPLE)
