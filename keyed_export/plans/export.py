@@ -143,13 +143,32 @@ def export_counts(
     skipped.  Used when the counts are already at hand, as when a stream of
     changes re-exports the groups it touched.
     """
+    run = RunFolder(counts.sparkSession, "export-counts", work_root)
+    try:
+        counts.filter(F.col("copies") > 0).write.mode("errorifexists").parquet(run.path("counts"))
+        stored = counts.sparkSession.read.parquet(run.path("counts"))
+        return export_stored_counts(stored, dest, run_date, work_root=work_root, max_repeats=max_repeats)
+    finally:
+        run.remove()
+
+
+def export_stored_counts(
+    counts: DataFrame,
+    dest: str,
+    run_date: str | None = None,
+    *,
+    work_root: str | None = None,
+    max_repeats: int = DEFAULT_MAX_REPEATS,
+) -> DataFrame:
+    """:func:`export_counts` for counts that are cheap to read again, such as stored ones.
+
+    They are read three times instead of being copied first.  Every triple
+    must have at least one copy.
+    """
     spark = counts.sparkSession
     date, dest = resolve_run_date(run_date), qualify(spark, dest)
     run = RunFolder(spark, "export", work_root)
     try:
-        counts_path = run.path("counts")
-        counts.filter(F.col("copies") > 0).write.mode("errorifexists").parquet(counts_path)
-        counts = spark.read.parquet(counts_path)
         group_stats(counts).write.mode("errorifexists").parquet(run.path("groups"))
         groups = spark.read.parquet(run.path("groups"))
         published = write_group_files(counts, join(dest, date), run, max_repeats, groups)
@@ -158,7 +177,6 @@ def export_counts(
     except Exception:
         run.remove()
         raise
-    run.remove("counts")
     run.remove("groups")
     return spark.read.parquet(manifest_path)
 

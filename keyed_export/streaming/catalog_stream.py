@@ -41,7 +41,8 @@ from keyed_export.operators.changes import TRIPLE, unusable_reason, usable_chang
 from keyed_export.operators.destination import export_files, list_destination
 from keyed_export.operators.grouping import GROUP, value_counts
 from keyed_export.operators.validation import export_rows
-from keyed_export.plans.export import export_counts
+from keyed_export.plans.export import export_stored_counts
+from keyed_export.session import RunFolder
 
 #: Triples per state bucket that the number of buckets aims at, and the least number.
 BUCKET_ROWS = 1_000_000
@@ -126,11 +127,16 @@ class CatalogStream:
         """
         if self._commits():
             return
-        counts = value_counts(export_rows(self.snapshot))
-        manifest = export_counts(counts, self.dest, self.run_date)
-        triples = manifest.agg(F.sum("n_distinct")).first()[0] or 0
-        buckets = self.buckets or max(MIN_BUCKETS, -(-triples // BUCKET_ROWS))
-        self._commit(0, buckets, self._write_version(counts.withColumn("bucket", group_bucket(buckets)), 0))
+        run = RunFolder(self.spark, "stream-snapshot")
+        try:
+            # Counted once, for both the files and the state.
+            value_counts(export_rows(self.snapshot)).write.parquet(run.path("counts"))
+            counts = self.spark.read.parquet(run.path("counts"))
+            export_stored_counts(counts, self.dest, self.run_date)
+            buckets = self.buckets or max(MIN_BUCKETS, -(-counts.count() // BUCKET_ROWS))
+            self._commit(0, buckets, self._write_version(counts.withColumn("bucket", group_bucket(buckets)), 0))
+        finally:
+            run.remove()
 
     def apply_batch(self, decisions: DataFrame, batch_id: int) -> None:
         """Merge one batch of latest decisions and re-export the groups it touched.
@@ -142,7 +148,7 @@ class CatalogStream:
         decisions = decisions.select(*TRIPLE, F.col("latest.op").alias("op")).withColumn(
             "bucket", group_bucket(before["buckets"])
         )
-        decisions = decisions.persist()
+        decisions, run = decisions.persist(), RunFolder(self.spark, "stream-batch")
         try:
             touched = {str(row[0]) for row in decisions.select("bucket").distinct().collect()}
             if not touched:
@@ -157,10 +163,14 @@ class CatalogStream:
             written = self._write_version(counts.withColumn("bucket", group_bucket(before["buckets"])), batch_id + 1)
             kept = {bucket: folder for bucket, folder in folders.items() if bucket not in touched}
             self._commit(batch_id + 1, before["buckets"], kept | written)
-            groups = decisions.select(*GROUP).distinct()
-            export_counts(self._read(written.values()).join(groups, list(GROUP), "left_semi"), self.dest, self.run_date)
+            # Stored, as the export reads its input several times.
+            decisions.select(*GROUP).distinct().write.parquet(run.path("groups"))
+            groups = self.spark.read.parquet(run.path("groups"))
+            touched_counts = self._read(written.values()).join(groups, list(GROUP), "left_semi")
+            export_stored_counts(touched_counts, self.dest, self.run_date)
         finally:
             decisions.unpersist()
+            run.remove()
         # A repeat of this batch reads the folders of the commit before it; older ones are done with.
         for folder in self._made - set((kept | written).values()) - set(folders.values()):
             remove_tree(join(self.state, folder))

@@ -50,6 +50,22 @@ def test_restarted_stream_matches_batch_export(spark, scratch):
     assert sorted(tuple(r) for r in stream.quarantined().collect()) == [(6, "U", "bad op")]
 
 
+def test_the_snapshot_is_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "LocNbr long, DeptNbr long, SkuUpcNbr long"
+    snapshot = spark.createDataFrame(SNAPSHOT, schema).mapInArrow(counted, schema)
+    stream = CatalogStream(spark, snapshot, os.path.join(scratch, "dest"), "20250102", os.path.join(scratch, "state"))
+    stream.ensure_snapshot()
+    assert stream.current_catalog().count() == len(set(SNAPSHOT))
+    assert read.value == len(SNAPSHOT)
+
+
 def test_a_bucket_emptied_by_deletes_is_replaced(spark, scratch):
     landing, dest, state = (os.path.join(scratch, n) for n in ("landing", "dest", "state"))
     snapshot = spark.createDataFrame([(7, 7, 1), (7, 7, 2)], "LocNbr long, DeptNbr long, SkuUpcNbr long")
